@@ -11,6 +11,9 @@ appends them, tagged with the batch id, to a changelog table; the current
 bars are the latest entry per key. A batch replayed after a failure writes
 the same rows under the same id, so a restart neither loses nor
 double-counts rows.
+
+``lateness=None`` turns the watermark off: nothing is ever dropped, at the
+cost of keeping every bar in state.
 """
 
 from __future__ import annotations
@@ -29,10 +32,17 @@ from quantlake.sources.schemas import QUOTE_TICKS, TRADE_TICKS
 KEYS = ["symbol", "session_date", "bar"]
 
 
-def _windowed(ticks: DataFrame, every: str | int, lateness: str) -> tuple[DataFrame, list]:
+def _windowed(ticks: DataFrame, every: str | int, lateness: str | None) -> tuple[DataFrame, list]:
+    """Ticks with a watermark (unless ``lateness`` is None) and the bar grouping keys.
+
+    Event-time windows are aligned to the epoch, which coincides with the
+    session's midnight for every width that divides a day.
+    """
     width = f"{duration_micros(every)} microseconds"
-    watermarked = ticks.where(F.col("time").isNotNull()).withWatermark("time", lateness)
-    return watermarked, ["symbol", "session_date", F.window("time", width).alias("_w")]
+    timed = ticks.where(F.col("time").isNotNull())
+    if lateness is not None:
+        timed = timed.withWatermark("time", lateness)
+    return timed, ["symbol", "session_date", F.window("time", width).alias("_w")]
 
 
 def _changelog_sink(out: str) -> Callable[[DataFrame, int], None]:
@@ -60,7 +70,7 @@ def current_rows(spark: SparkSession, changelog: str, keys: list[str]) -> DataFr
 
 
 def trade_bar_updates(trades: DataFrame, every: str | int = "5 minutes",
-                      lateness: str = "1 hour") -> DataFrame:
+                      lateness: str | None = "1 hour") -> DataFrame:
     """Streaming trade bars (non-empty buckets only) of a parsed trade stream."""
     stream, group = _windowed(trades, every, lateness)
     return stream.groupBy(*group).agg(*trade_measures()).select(
@@ -69,7 +79,7 @@ def trade_bar_updates(trades: DataFrame, every: str | int = "5 minutes",
 
 
 def quote_bar_updates(quotes: DataFrame, every: str | int = "5 minutes",
-                      lateness: str = "1 hour") -> DataFrame:
+                      lateness: str | None = "1 hour") -> DataFrame:
     """Streaming quote bars (non-empty buckets only) of a parsed quote stream."""
     stream, group = _windowed(quotes, every, lateness)
     return stream.groupBy(*group).agg(*quote_measures()).select(
@@ -78,7 +88,7 @@ def quote_bar_updates(quotes: DataFrame, every: str | int = "5 minutes",
 
 
 def liquidity_added_updates(quotes: DataFrame, every: str | int = "5 minutes",
-                            lateness: str = "1 hour") -> DataFrame:
+                            lateness: str | None = "1 hour") -> DataFrame:
     """Streaming displayed size per bucket and price level."""
     sides = F.array(
         F.struct(F.col("bid_price").alias("price"), F.col("bid_size").alias("add_bid_size"),
@@ -93,7 +103,7 @@ def liquidity_added_updates(quotes: DataFrame, every: str | int = "5 minutes",
 
 
 def run_streaming_trade_bars(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             every: str | int = "5 minutes", lateness: str = "1 hour") -> DataFrame:
+                             every: str | int = "5 minutes", lateness: str | None = "1 hour") -> DataFrame:
     """Processes every trade file available under ``source`` and returns the current bars."""
     trades = load_trade_ticks(spark.readStream.schema(TRADE_TICKS).parquet(source))
     _run(trade_bar_updates(trades, every, lateness), out, checkpoint)
@@ -101,7 +111,7 @@ def run_streaming_trade_bars(spark: SparkSession, source: str, out: str, checkpo
 
 
 def run_streaming_quote_bars(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             every: str | int = "5 minutes", lateness: str = "1 hour") -> DataFrame:
+                             every: str | int = "5 minutes", lateness: str | None = "1 hour") -> DataFrame:
     """Processes every quote file available under ``source`` and returns the current bars."""
     quotes = load_quote_ticks(spark.readStream.schema(QUOTE_TICKS).parquet(source))
     _run(quote_bar_updates(quotes, every, lateness), out, checkpoint)
@@ -110,7 +120,7 @@ def run_streaming_quote_bars(spark: SparkSession, source: str, out: str, checkpo
 
 def run_streaming_liquidity_added(spark: SparkSession, source: str, out: str, checkpoint: str,
                                   every: str | int = "5 minutes",
-                                  lateness: str = "1 hour") -> DataFrame:
+                                  lateness: str | None = "1 hour") -> DataFrame:
     """Processes every quote file available under ``source``; returns size per bucket and price."""
     quotes = load_quote_ticks(spark.readStream.schema(QUOTE_TICKS).parquet(source))
     _run(liquidity_added_updates(quotes, every, lateness), out, checkpoint)
