@@ -10,8 +10,9 @@ than an inequality join. To keep one busy symbol from landing in a single
 task, the tape is cut into short time slices (one minute by default) and the
 window runs per ``(symbol, session, slice)``. Each slice's final values are
 then carried forward on the small per-slice table and joined back as the
-starting values of the next slices. The big side is shuffled once, and the
-largest task holds one slice of one symbol instead of a whole session.
+starting values of the next slices. The big side is shuffled once; the slice
+table is reduced map-side before its own small shuffle, and the largest task
+holds one slice of one symbol instead of a whole session.
 """
 
 from __future__ import annotations
@@ -69,12 +70,13 @@ def look_back(tape: DataFrame, values: Mapping[str, Column], by: Sequence[str] =
     for n in names:
         staged = staged.withColumn(f"_v_{n}", values[n])
     part = [*by, "_slice"]
-    staged = staged.repartition(*part)
 
+    # The only full shuffle: the tape, hash-partitioned by (key, slice) for the window.
     running = Window.partitionBy(*part).orderBy(*TAPE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     inner = staged.select("*", *[F.last(f"_v_{n}", ignorenulls=True).over(running).alias(f"_in_{n}")
                                  for n in names])
 
+    # Last value of each slice, aggregated map-side before a small shuffle.
     scope = [*by, *([reset] if reset else [])]
     order_key = F.struct(*[F.col(c) for c in TAPE_ORDER])
     ends = staged.groupBy(*scope, "_slice").agg(*[
@@ -101,7 +103,6 @@ def merge_tape(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = KEYS,
     tape = (tape_rows(trades, quotes, same_time_quote)
             .withColumn("_slice", slice_start(F.col("time"), width)))
     part = [*by, "_slice"]
-    tape = tape.repartition(*part)
     in_slice = Window.partitionBy(*part).orderBy(*TAPE_ORDER)
     numbered = tape.withColumn("_rn", F.row_number().over(in_slice))
     counts = tape.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
