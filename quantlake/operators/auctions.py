@@ -42,17 +42,22 @@ def _elements(body):
     return F.from_json(body, _ELEMENTS)
 
 
-def parse_auctions(payloads: DataFrame) -> DataFrame:
+def parse_auctions(payloads: DataFrame, blob: str = "record") -> DataFrame:
     """One row per element of every JSON-array body, all fields as text.
 
     ``pos`` is the element's 1-based place in its array. Bodies that are not
-    JSON arrays yield no rows (see :func:`payload_rejects`).
+    JSON arrays yield no rows (see :func:`payload_rejects`). ``blob`` is the
+    element's own JSON; ``blob="payload"`` keeps the whole response body on
+    every row instead.
     """
+    if blob not in ("record", "payload"):
+        raise ValueError("blob must be 'record' or 'payload'")
     exploded = distinct_payloads(payloads).select(
-        *PAYLOAD_KEY, F.posexplode(_elements(F.col("body"))).alias("_pos", "blob"))
-    record = F.from_json(F.col("blob"), RECORD_SCHEMA)
+        *PAYLOAD_KEY, "body", F.posexplode(_elements(F.col("body"))).alias("_pos", "_element"))
+    record = F.from_json(F.col("_element"), RECORD_SCHEMA)
+    kept = F.col("_element") if blob == "record" else F.col("body")
     return exploded.select(*PAYLOAD_KEY, (F.col("_pos") + 1).cast("int").alias("pos"),
-                           record.alias("_r"), "blob").select(
+                           record.alias("_r"), kept.alias("blob")).select(
         *PAYLOAD_KEY, "pos", *[F.col(f"_r.{c}").alias(c) for c in AUCTION_RECORD_FIELDS], "blob")
 
 

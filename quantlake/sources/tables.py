@@ -41,6 +41,32 @@ def read_auction_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.AUCTION_PAYLOADS).parquet(path)
 
 
+def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw response files landed as ``feed=<f>/requested_type=<t>/version=<yyyyMMddTHHmmss.ffffff>/<file>``.
+
+    Each file is one response body, read whole; the folder names give the
+    payload key. The result has the columns of ``auction_payloads``.
+    """
+    from pyspark.sql import functions as F
+
+    text = spark.read.option("recursiveFileLookup", False).text(folder, wholetext=True)
+    return text.select(
+        F.col("feed").cast("string").alias("feed"),
+        F.col("requested_type").cast("string").alias("requested_type"),
+        F.to_timestamp(F.col("version").cast("string"), "yyyyMMdd'T'HHmmss.SSSSSS").alias("version"),
+        F.col("value").alias("body"))
+
+
+def land_responses(payloads: DataFrame, folder: str) -> None:
+    """Writes each payload body as its own text file in the landing layout above."""
+    from pyspark.sql import functions as F
+
+    (payloads.select("feed", "requested_type",
+                     F.date_format("version", "yyyyMMdd'T'HHmmss.SSSSSS").alias("version"), "body")
+     .repartition("feed", "requested_type", "version")
+     .write.mode("append").partitionBy("feed", "requested_type", "version").text(folder))
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
