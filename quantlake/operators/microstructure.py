@@ -136,3 +136,20 @@ def approx_distinct_price_levels(trades: DataFrame, rsd: float = 0.01,
     return trades.groupBy(*by).agg(
         F.approx_count_distinct("price", rsd).cast("long").alias("n_levels"),
         F.count(F.lit(1)).alias("n_trades"))
+
+
+def realized_volatility(bars: DataFrame, by: Sequence[str] = KEYS) -> DataFrame:
+    """Realized variance and volatility per key from consecutive priced bars.
+
+    Uses the log returns between each bar with a close and the previous bar
+    with a close (empty bars are skipped, never bridged across keys); a
+    return is skipped when either close is not positive. ``realized_var`` is
+    the sum of squared log returns, ``realized_vol`` its square root.
+    """
+    returns = bar_returns(bars, by)
+    positive = (F.col("close") > 0) & (F.col("prev_close") > 0)
+    log_ret = F.when(positive, F.log(F.col("close") / F.col("prev_close")))
+    return returns.withColumn("_r", log_ret).groupBy(*by).agg(
+        F.count("_r").alias("n_returns"),
+        F.sum(F.col("_r") * F.col("_r")).alias("realized_var")).withColumn(
+        "realized_vol", F.sqrt("realized_var"))

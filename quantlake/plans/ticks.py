@@ -139,6 +139,11 @@ def quote_imbalance_bars(spark: SparkSession, folder: str) -> DataFrame:
     return microstructure.quote_imbalance_bars(bars.quote_bars(quotes(spark, folder)))
 
 
+def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Realized variance and volatility per symbol and session from five-minute bars."""
+    return microstructure.realized_volatility(bars.trade_bars(trades(spark, folder)))
+
+
 def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate trade size percentiles per symbol."""
     return microstructure.approx_trade_size_quantiles(trades(spark, folder))

@@ -64,6 +64,7 @@ def test_parse_keeps_each_record_and_its_own_json(spark):
 
 
 def test_bad_bodies_are_quarantined_with_a_reason(spark, scratch):
+    # Deliberately broken response bodies, made up for the test.
     raw = {("auctioned", "Bond"): "<html>busy</html>", ("auctioned", "TIPS"): '{"error": "x"}',
            ("upcoming", "FRN"): "", ("upcoming", "Bill"): '[{"cusip": "912828AB1"'}
     payloads = spark.createDataFrame(run(V1, raw=raw), AUCTION_PAYLOADS)
