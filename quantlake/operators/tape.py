@@ -7,7 +7,7 @@ trade comes first, so the trade sees it.
 Looking back along the tape ("the last bid before this trade") is an as-of
 join. It is written as a running ``last(..., ignorenulls)`` window rather
 than an inequality join. To keep one busy symbol from landing in a single
-task, the tape is cut into short time slices (one minute by default) and the
+task, the tape is cut into short time slices (ten seconds by default) and the
 window runs per ``(symbol, session, slice)``. Each slice's final values are
 then carried forward on the small per-slice table and joined back as the
 starting values of the next slices. The big side is shuffled once; the slice
@@ -29,7 +29,7 @@ KEYS = ("symbol", "session_date")
 TAPE_ORDER = ("time", "_kind", "seq")
 TAPE_COLUMNS = ["symbol", "session_date", "time", "type", "seq", "price", "volume",
                 "bid_price", "bid_size", "ask_price", "ask_size"]
-DEFAULT_SLICE = "1 minute"
+DEFAULT_SLICE = "10 seconds"
 
 
 def tape_rows(trades: DataFrame, quotes: DataFrame, same_time_quote: bool = True,
