@@ -138,9 +138,10 @@ def run_continuous_futures(spark: SparkSession, contracts_path: str, prices_path
     p = fut.contract_panel(read_fut_contracts(spark, contracts_path),
                            read_fut_prices(spark, prices_path))
     both = fut.with_method(fut.continuous_by_expiry(p, n), fut.continuous_by_activity(p, n))
-    (both.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (both.repartitionByRange("fut_code", "method", "series", "trade_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("fut_code").parquet(out))
-    return spark.read.parquet(out).select("method", *fut.CONTINUOUS_COLUMNS)
+    return spark.read.schema(both.schema).parquet(out).select(*both.columns)
 
 
 def continuous_futures_run(spark: SparkSession, folder: str) -> DataFrame:

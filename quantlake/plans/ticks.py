@@ -169,12 +169,22 @@ def run_tick_analytics(spark: SparkSession, trades_path: str, quotes_path: str,
     """
     t = _parse_trades(read_trade_ticks(spark, trades_path))
     q = _parse_quotes(read_quote_ticks(spark, quotes_path))
-    for frame, out in ((bars.tick_bars(t, q), bars_out), (liquidity.liquidity_flow(t, q), flow_out)):
-        (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("session_date").parquet(out))
-    stored = spark.read.parquet(bars_out)
-    return stored.select("symbol", "session_date", "bar", *bars.TRADE_BAR_COLUMNS,
-                         *bars.QUOTE_BAR_COLUMNS)
+    bar_table = bars.tick_bars(t, q)
+    for frame, out in ((bar_table, bars_out), (liquidity.liquidity_flow(t, q), flow_out)):
+        write_by_session(frame, out)
+    return spark.read.schema(bar_table.schema).parquet(bars_out).select(*bar_table.columns)
+
+
+def write_by_session(frame: DataFrame, out: str) -> None:
+    """Writes a table partitioned by ``session_date``, replacing only the sessions it holds.
+
+    The (already aggregated) rows are range-partitioned by session, symbol and
+    bar first, so each task covers a contiguous run of sessions and writes few
+    files instead of one file per session per task.
+    """
+    (frame.repartitionByRange("session_date", "symbol", "bar")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("session_date").parquet(out))
 
 
 def tick_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
