@@ -61,12 +61,22 @@ def parse_auctions(payloads: DataFrame, blob: str = "record") -> DataFrame:
         *PAYLOAD_KEY, "pos", *[F.col(f"_r.{c}").alias(c) for c in AUCTION_RECORD_FIELDS], "blob")
 
 
-def validate_auctions(records: DataFrame) -> DataFrame:
-    """Records whose term or CUSIP breaks the format rules, with both verdicts."""
+def validate_auctions(records: DataFrame, on_error: str = "report") -> DataFrame:
+    """Records whose term or CUSIP breaks the format rules, with both verdicts.
+
+    ``on_error="fail"`` instead raises ``ValueError`` naming a few offending
+    values when any record is invalid (an action), and otherwise returns the
+    empty report.
+    """
+    if on_error not in ("report", "fail"):
+        raise ValueError("on_error must be 'report' or 'fail'")
     checked = records.select(*PAYLOAD_KEY, "pos", "term", "cusip",
                              term_ok(F.col("term")).alias("term_ok"),
                              cusip_ok(F.col("cusip")).alias("cusip_ok"))
-    return checked.where(~(F.col("term_ok") & F.col("cusip_ok")))
+    report = checked.where(~(F.col("term_ok") & F.col("cusip_ok")))
+    if on_error == "fail":
+        require_valid(records)
+    return report
 
 
 def require_valid(records: DataFrame, samples: int = 5) -> None:

@@ -32,3 +32,10 @@ def test_whole_payload_blob(spark, tables_small):
     parsed = auc.parse_auctions(table, blob="payload").select("feed", "requested_type", "blob").distinct()
     bodies = auc.distinct_payloads(table).where("body LIKE '[%'").select("feed", "requested_type", "body")
     assert parsed.join(bodies, (parsed.blob == bodies.body)).count() == parsed.count()
+
+
+def test_command_line_runs_a_job(spark, tables_small, scratch):
+    from quantlake.__main__ import jobs, main
+    assert {"trade_bars", "liquidity_flow", "continuous_by_expiry", "ingest_auctions"} <= set(jobs())
+    main(["session_bars", "--tables", tables_small, "--out", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == tplans.session_bars(spark, tables_small).count()
