@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quantlake.operators import futures as fut
-from quantlake.session import work_dir
+from quantlake.session import checkpoint_root, work_dir
 from quantlake.sources.tables import read_fut_contracts, read_fut_prices, table_path
 
 
@@ -126,6 +126,18 @@ def panel_unmatched_prices(spark: SparkSession, folder: str) -> DataFrame:
     return fut.panel_unmatched_prices(contracts_table(spark, folder), prices_table(spark, folder))
 
 
+def checkpointed(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """``frame`` materialised in the shared checkpoint folder, with its lineage cut.
+
+    The panel feeds every ranking, window and join of both series kinds; once
+    checkpointed it is computed once, and a lost executor recomputes from the
+    stored copy instead of from the raw tables.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return frame.checkpoint(eager=True)
+
+
 def run_continuous_futures(spark: SparkSession, contracts_path: str, prices_path: str,
                            out: str, n: int = 3) -> DataFrame:
     """Builds both continuous series kinds for every product and writes them.
@@ -135,8 +147,8 @@ def run_continuous_futures(spark: SparkSession, contracts_path: str, prices_path
     replaces every product it sees and leaves other products untouched.
     Returns the stored rows.
     """
-    p = fut.contract_panel(read_fut_contracts(spark, contracts_path),
-                           read_fut_prices(spark, prices_path))
+    p = checkpointed(spark, fut.contract_panel(read_fut_contracts(spark, contracts_path),
+                                               read_fut_prices(spark, prices_path)))
     both = fut.with_method(fut.continuous_by_expiry(p, n), fut.continuous_by_activity(p, n))
     (both.repartitionByRange("fut_code", "method", "series", "trade_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
