@@ -28,3 +28,30 @@ def load_quote_ticks(raw: DataFrame) -> DataFrame:
     return raw.select(*[
         event_time(F.col("session_date"), F.col("time")).alias("time") if c == "time" else F.col(c)
         for c in QUOTE_COLUMNS])
+
+
+def load_ticks(raw: DataFrame, kind: str, session_date=None, symbol: str | None = None) -> DataFrame:
+    """Parses trade (``kind="trade"``) or quote (``kind="quote"``) ticks of any raw shape.
+
+    Files that carry only a time of day and the measures (one instrument, one
+    day) get ``session_date`` and ``symbol`` from the arguments, and a ``seq``
+    numbering rows in file order when they have none. That numbering follows
+    the scan order, so it reflects arrival order for files read in order.
+    """
+    columns = TRADE_COLUMNS if kind == "trade" else QUOTE_COLUMNS if kind == "quote" else None
+    if columns is None:
+        raise ValueError("kind must be 'trade' or 'quote'")
+    frame = raw
+    if "session_date" not in frame.columns:
+        if session_date is None:
+            raise ValueError("the input has no session_date column; pass session_date")
+        frame = frame.withColumn("session_date", F.lit(session_date).cast("date"))
+    if "symbol" not in frame.columns:
+        frame = frame.withColumn("symbol", F.lit(symbol).cast("string"))
+    if "seq" not in frame.columns:
+        frame = frame.withColumn("seq", F.monotonically_increasing_id())
+    for c in columns:
+        if c not in frame.columns:
+            frame = frame.withColumn(c, F.lit(None).cast("string" if c == "cond" else "double"))
+    frame = frame.select(*[F.col(c) for c in columns])
+    return load_trade_ticks(frame) if kind == "trade" else load_quote_ticks(frame)

@@ -39,3 +39,17 @@ def test_command_line_runs_a_job(spark, tables_small, scratch):
     assert {"trade_bars", "liquidity_flow", "continuous_by_expiry", "ingest_auctions"} <= set(jobs())
     main(["session_bars", "--tables", tables_small, "--out", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() == tplans.session_bars(spark, tables_small).count()
+
+
+def test_single_instrument_csv_without_keys(spark, scratch):
+    from quantlake.operators.bars import trade_bars
+    from quantlake.operators.ticks import load_ticks
+    path = f"{scratch}/trade.csv"
+    with open(path, "w") as fh:
+        fh.write("time,price,volume\n09:30:00.000,10.0,5\n09:31:00.5,11.0,5\n09:36:00.000000,12.0,1\n")
+    raw = spark.read.option("header", True).schema("time string, price double, volume long").csv(path)
+    ticks = load_ticks(raw, "trade", session_date="2024-03-04", symbol="ABC")
+    rows = sorted(tuple(r) for r in ticks.select("seq", "price").collect())
+    assert [r[1] for r in rows] == [10.0, 11.0, 12.0]
+    bars = {r["bar"].strftime("%H:%M"): r for r in trade_bars(ticks).collect()}
+    assert bars["09:35"]["vwap"] == 10.5 and bars["09:40"]["close"] == 12.0
