@@ -243,6 +243,29 @@ def calendar_spread(by_expiry: DataFrame) -> DataFrame:
             .withColumn("spread", F.col("c2_px") - F.col("c1_px")))
 
 
+def roll_yield(by_expiry: DataFrame, panel: DataFrame) -> DataFrame:
+    """Annualised carry between the first two nearest-expiry series.
+
+    ``ln(c1_px / c2_px) * 365 / days`` where ``days`` is the number of days
+    between the two contracts' expiries, on days where both prices are
+    positive and the second contract expires later. Prices are the
+    forward-filled series prices, as in :func:`calendar_spread`.
+    """
+    expiries = panel.select("ts_code", "delist_date").distinct()
+    spread = calendar_spread(by_expiry)
+    dated = (spread
+             .join(expiries.select(F.col("ts_code").alias("c1_code"), F.col("delist_date").alias("_d1")),
+                   "c1_code", "left")
+             .join(expiries.select(F.col("ts_code").alias("c2_code"), F.col("delist_date").alias("_d2")),
+                   "c2_code", "left")
+             .withColumn("days_between", F.datediff("_d2", "_d1")))
+    valid = (F.col("c1_px") > 0) & (F.col("c2_px") > 0) & (F.col("days_between") > 0)
+    return (dated.where(valid)
+            .select("fut_code", "trade_date", "c1_code", "c2_code", "days_between",
+                    (F.log(F.col("c1_px") / F.col("c2_px")) * F.lit(365.0) / F.col("days_between"))
+                    .alias("roll_yield")))
+
+
 def adjusted_returns(both: DataFrame) -> DataFrame:
     """Daily simple returns of the adjusted and of the raw continuous prices."""
     w = Window.partitionBy("method", *SERIES_KEYS).orderBy("trade_date")

@@ -101,6 +101,12 @@ def calendar_spread(spark: SparkSession, folder: str) -> DataFrame:
     return fut.calendar_spread(continuous_by_expiry(spark, folder))
 
 
+def roll_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Annualised log carry between c1 and c2 per product and date."""
+    p = panel(spark, folder)
+    return fut.roll_yield(fut.continuous_by_expiry(p), p)
+
+
 def adjusted_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Daily returns of both continuous series kinds."""
     return fut.adjusted_returns(both_methods(spark, folder))
