@@ -60,6 +60,18 @@ def _run(updates: DataFrame, out: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None):
+    """File stream over ``source`` with a declared schema; optionally a few files per micro-batch.
+
+    Capping files per trigger keeps each micro-batch, and so each state
+    update, bounded when a large backlog is waiting.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def current_rows(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
     """The latest changelog entry of every key: the current state of the aggregate."""
     log = spark.read.parquet(changelog)
@@ -103,25 +115,28 @@ def liquidity_added_updates(quotes: DataFrame, every: str | int = "5 minutes",
 
 
 def run_streaming_trade_bars(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             every: str | int = "5 minutes", lateness: str | None = "1 hour") -> DataFrame:
+                             every: str | int = "5 minutes", lateness: str | None = "1 hour",
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every trade file available under ``source`` and returns the current bars."""
-    trades = load_trade_ticks(spark.readStream.schema(TRADE_TICKS).parquet(source))
+    trades = load_trade_ticks(read_stream(spark, source, TRADE_TICKS, max_files_per_trigger))
     _run(trade_bar_updates(trades, every, lateness), out, checkpoint)
     return current_rows(spark, out, KEYS)
 
 
 def run_streaming_quote_bars(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             every: str | int = "5 minutes", lateness: str | None = "1 hour") -> DataFrame:
+                             every: str | int = "5 minutes", lateness: str | None = "1 hour",
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every quote file available under ``source`` and returns the current bars."""
-    quotes = load_quote_ticks(spark.readStream.schema(QUOTE_TICKS).parquet(source))
+    quotes = load_quote_ticks(read_stream(spark, source, QUOTE_TICKS, max_files_per_trigger))
     _run(quote_bar_updates(quotes, every, lateness), out, checkpoint)
     return current_rows(spark, out, KEYS)
 
 
 def run_streaming_liquidity_added(spark: SparkSession, source: str, out: str, checkpoint: str,
                                   every: str | int = "5 minutes",
-                                  lateness: str | None = "1 hour") -> DataFrame:
+                                  lateness: str | None = "1 hour",
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every quote file available under ``source``; returns size per bucket and price."""
-    quotes = load_quote_ticks(spark.readStream.schema(QUOTE_TICKS).parquet(source))
+    quotes = load_quote_ticks(read_stream(spark, source, QUOTE_TICKS, max_files_per_trigger))
     _run(liquidity_added_updates(quotes, every, lateness), out, checkpoint)
     return current_rows(spark, out, [*KEYS, "price"])
