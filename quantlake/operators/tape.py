@@ -27,8 +27,6 @@ from quantlake.functions.timeparse import bucket_end, duration_micros, slice_sta
 
 KEYS = ("symbol", "session_date")
 TAPE_ORDER = ("time", "_kind", "seq")
-TAPE_COLUMNS = ["symbol", "session_date", "time", "type", "seq", "price", "volume",
-                "bid_price", "bid_size", "ask_price", "ask_size"]
 DEFAULT_SLICE = "10 seconds"
 
 
@@ -87,8 +85,7 @@ def look_back(tape: DataFrame, values: Mapping[str, Column], by: Sequence[str] =
                                          .alias(f"_carry_{n}") for n in names])
 
     joined = inner.join(carry, part, "left")
-    keep = [c for c in tape.columns]
-    return joined.select(*keep, *[F.coalesce(F.col(f"_in_{n}"), F.col(f"_carry_{n}")).alias(n)
+    return joined.select(*tape.columns, *[F.coalesce(F.col(f"_in_{n}"), F.col(f"_carry_{n}")).alias(n)
                                   for n in names])
 
 
