@@ -153,3 +153,29 @@ def realized_volatility(bars: DataFrame, by: Sequence[str] = KEYS) -> DataFrame:
         F.count("_r").alias("n_returns"),
         F.sum(F.col("_r") * F.col("_r")).alias("realized_var")).withColumn(
         "realized_vol", F.sqrt("realized_var"))
+
+
+def vwap_dispersion_bars(trades: DataFrame, every: str | int = "5 minutes",
+                         by: Sequence[str] = KEYS) -> DataFrame:
+    """Per bucket, how widely trades printed around the bucket's VWAP.
+
+    Over trades with both a price and a volume: ``volume``, ``vwap`` and
+    ``vwap_std``, the volume-weighted standard deviation of price around the
+    VWAP, ``sqrt(sum(v * (p - vwap)^2) / sum(v))``. It is computed from the
+    sums of ``v``, ``v * p`` and ``v * p^2`` in one aggregate, so it combines
+    map-side like any sum. Buckets whose volume sums to 0 have NULL ``vwap``
+    and ``vwap_std``.
+    """
+    priced = (with_bar(trades.where(F.col("time").isNotNull() & F.col("price").isNotNull()
+                                    & F.col("volume").isNotNull()), every)
+              .withColumn("_v", F.col("volume").cast("double")))
+    sums = priced.groupBy(*by, "bar").agg(
+        F.sum("volume").alias("volume"),
+        F.sum("_v").alias("_sv"),
+        F.sum(F.col("_v") * F.col("price")).alias("_svp"),
+        F.sum(F.col("_v") * F.col("price") * F.col("price")).alias("_svpp"),
+        F.count(F.lit(1)).alias("n_trd"))
+    vwap = ratio(F.col("_svp"), F.col("_sv"))
+    variance = ratio(F.col("_svpp"), F.col("_sv")) - vwap * vwap
+    return sums.select(*by, "bar", "volume", vwap.alias("vwap"),
+                       F.sqrt(F.when(variance < 0, F.lit(0.0)).otherwise(variance)).alias("vwap_std"), "n_trd")

@@ -139,6 +139,11 @@ def quote_imbalance_bars(spark: SparkSession, folder: str) -> DataFrame:
     return microstructure.quote_imbalance_bars(bars.quote_bars(quotes(spark, folder)))
 
 
+def vwap_dispersion_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted price dispersion around each five-minute bar's VWAP."""
+    return microstructure.vwap_dispersion_bars(trades(spark, folder))
+
+
 def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Realized variance and volatility per symbol and session from five-minute bars."""
     return microstructure.realized_volatility(bars.trade_bars(trades(spark, folder)))

@@ -60,3 +60,31 @@ def test_distinct_price_levels(spark, tables_mid):
         r = got[(s, d)]
         assert r["n_trades"] == n
         assert abs(r["n_levels"] - levels) <= 0.05 * levels
+
+
+def test_vwap_dispersion_matches_a_two_pass_computation(spark, tables_mid):
+    """Brute force: VWAP first, then the weighted squared deviations, bar by bar in Python."""
+    import datetime as dt
+    from collections import defaultdict
+
+    got = {(r["symbol"], r["session_date"], r["bar"]): r
+           for r in ticks.vwap_dispersion_bars(spark, tables_mid).collect()}
+    groups = defaultdict(list)
+    for s, d, t, p, v in exact(tables_mid, "SELECT symbol, session_date, time, price, volume FROM tick_trades "
+                                           "WHERE price IS NOT NULL AND volume IS NOT NULL"):
+        hh, mm, rest = t.split(":")
+        offset = (int(hh) * 3600 + int(mm) * 60 + float(rest)) // 300
+        bar = dt.datetime.combine(d, dt.time()) + dt.timedelta(seconds=300 * (offset + 1))
+        groups[(s, d, bar)].append((p, v))
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        volume = sum(v for _, v in rows)
+        r = got[key]
+        assert r["volume"] == volume and r["n_trd"] == len(rows)
+        if volume == 0:
+            assert r["vwap"] is None and r["vwap_std"] is None
+            continue
+        vwap = sum(p * v for p, v in rows) / volume
+        std = (sum(v * (p - vwap) ** 2 for p, v in rows) / volume) ** 0.5
+        assert abs(r["vwap"] - vwap) <= 1e-9 * abs(vwap)
+        assert abs(r["vwap_std"] - std) <= 1e-6 * max(abs(vwap), 1.0) ** 0.5 + 1e-9
