@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quantlake.plans import auctions, futures, ticks
@@ -44,3 +46,27 @@ def test_product_filter_reaches_the_scan(spark, tables_small):
     df = futures.panel(spark, tables_small).where(F.col("fut_code") == "XYZ")
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(fut_code), EqualTo(fut_code,XYZ)" in text
+
+
+def exchange_children(plan: str) -> list[str]:
+    """For each hash exchange keyed on the slice, the operator directly beneath it."""
+    lines = plan.splitlines()
+    children = []
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and "_slice" in line and i + 1 < len(lines):
+            child = re.sub(r"^[\s:+\-]*(\*\(\d+\)\s*)?", "", lines[i + 1])
+            children.append(re.match(r"[A-Za-z]*", child).group(0))
+    return children
+
+
+@pytest.mark.parametrize("name", ["classify_trades", "classify_trades_carry_quotes", "merge_tape",
+                                  "trade_quote_asof"])
+def test_raw_tape_is_shuffled_once(spark, tables_small, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(getattr(ticks, name)(spark, tables_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    children = exchange_children(plan)
+    assert children.count("Union") == 1, children
+    assert all(c == "Union" or "Aggregate" in c for c in children), children
