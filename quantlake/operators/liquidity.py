@@ -66,14 +66,16 @@ def liquidity_taken(classified: DataFrame, by: Sequence[str] = KEYS) -> DataFram
 
 def liquidity_flow(trades: DataFrame, quotes: DataFrame, same_time_quote: bool = True,
                    carry_quotes: bool = False, every: str | int = "5 minutes",
-                   by: Sequence[str] = KEYS, slice_every: str | int = DEFAULT_SLICE) -> DataFrame:
+                   by: Sequence[str] = KEYS, slice_every: str | int = DEFAULT_SLICE,
+                   collapse_copies: bool = False) -> DataFrame:
     """Added and taken liquidity per bucket and price level, zero-filled.
 
     A bucket with neither a quoted side nor a classified trade has no rows,
     and a price traded only by ``unknown`` trades has no row.
+    ``collapse_copies`` is passed to the trade classification.
     """
     classified = classify_trades(trades, quotes, same_time_quote, carry_quotes, every, by,
-                                 slice_every)
+                                 slice_every, collapse_copies)
     added = quote_sides(quotes, every, by).select(
         *by, "bar", "price", *ADD_COLUMNS,
         *[F.lit(None).cast("long").alias(c) for c in TAKE_COLUMNS])

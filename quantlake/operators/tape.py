@@ -54,16 +54,25 @@ def _slice_width(slice_every: str | int, bucket_us: int | None) -> int:
 
 def look_back(tape: DataFrame, values: Mapping[str, Column], by: Sequence[str] = KEYS,
               reset: str | None = None, slice_every: str | int = DEFAULT_SLICE,
-              reset_every: str | int | None = None) -> DataFrame:
+              reset_every: str | int | None = None, collapse_copies: bool = False) -> DataFrame:
     """Adds, for each name, the last non-NULL value of its expression among earlier tape rows.
 
     Earlier means earlier in ``(time, _kind, seq)`` order within ``by``; when
     ``reset`` names a bucket column, nothing is carried across buckets.
     ``reset_every`` is that bucket's width, so that slices nest inside buckets.
+
+    ``collapse_copies=True`` guards against feeds where one replayed row has
+    a huge number of identical copies: copies share a time, so they would all
+    land in one slice. They are first counted into one row (an aggregate
+    reduced map-side), looked up once, and expanded back afterwards; identical
+    rows see the same earlier rows, so the result is unchanged. It costs one
+    extra shuffle of the distinct rows.
     """
     bucket_us = duration_micros(reset_every) if reset_every is not None else None
     width = _slice_width(slice_every, bucket_us)
     names = list(values)
+    if collapse_copies:
+        tape = tape.groupBy(*tape.columns).agg(F.count(F.lit(1)).alias("_copies"))
     staged = tape.withColumn("_slice", slice_start(F.col("time"), width))
     for n in names:
         staged = staged.withColumn(f"_v_{n}", values[n])
@@ -85,8 +94,12 @@ def look_back(tape: DataFrame, values: Mapping[str, Column], by: Sequence[str] =
                                          .alias(f"_carry_{n}") for n in names])
 
     joined = inner.join(carry, part, "left")
-    return joined.select(*tape.columns, *[F.coalesce(F.col(f"_in_{n}"), F.col(f"_carry_{n}")).alias(n)
-                                  for n in names])
+    found = joined.select(*tape.columns, *[F.coalesce(F.col(f"_in_{n}"), F.col(f"_carry_{n}")).alias(n)
+                                           for n in names])
+    if collapse_copies:
+        found = (found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+                 .drop("_copies", "_copy"))
+    return found
 
 
 def merge_tape(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = KEYS,
@@ -113,7 +126,8 @@ def merge_tape(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = KEYS,
 
 def classify_trades(trades: DataFrame, quotes: DataFrame, same_time_quote: bool = True,
                     carry_quotes: bool = False, every: str | int = "5 minutes",
-                    by: Sequence[str] = KEYS, slice_every: str | int = DEFAULT_SLICE) -> DataFrame:
+                    by: Sequence[str] = KEYS, slice_every: str | int = DEFAULT_SLICE,
+                    collapse_copies: bool = False) -> DataFrame:
     """Each trade with the prevailing bid, ask and mid, and its direction.
 
     ``bid`` and ``ask`` are, independently, the last non-NULL quote prices
@@ -129,7 +143,7 @@ def classify_trades(trades: DataFrame, quotes: DataFrame, same_time_quote: bool
                      same_time_quote, extra=("bar",))
     seen = look_back(tape, {"bid": F.col("bid_price"), "ask": F.col("ask_price")}, by,
                      reset=None if carry_quotes else "bar", slice_every=slice_every,
-                     reset_every=None if carry_quotes else every)
+                     reset_every=None if carry_quotes else every, collapse_copies=collapse_copies)
     mid = (F.col("bid") + F.col("ask")) / F.lit(2.0)
     price = F.col("price")
     direction = (F.when(price < F.col("mid"), "sell")
@@ -142,7 +156,7 @@ def classify_trades(trades: DataFrame, quotes: DataFrame, same_time_quote: bool
 
 
 def trade_quote_asof(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = KEYS,
-                     slice_every: str | int = DEFAULT_SLICE) -> DataFrame:
+                     slice_every: str | int = DEFAULT_SLICE, collapse_copies: bool = False) -> DataFrame:
     """Each trade with the last whole quote at or before its time in its symbol and session.
 
     The quote's columns are taken together, NULL sides included, rather than
@@ -152,7 +166,7 @@ def trade_quote_asof(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = K
     quote = F.when(F.col("type") == "quote", F.struct(
         F.col("seq").alias("quote_seq"), F.col("time").alias("quote_time"),
         "bid_price", "bid_size", "ask_price", "ask_size"))
-    seen = look_back(tape, {"q": quote}, by, slice_every=slice_every)
+    seen = look_back(tape, {"q": quote}, by, slice_every=slice_every, collapse_copies=collapse_copies)
     return (seen.where(F.col("type") == "trade")
             .select(*by, "time", "seq", "price", "volume", "q.quote_seq", "q.quote_time",
                     "q.bid_price", "q.bid_size", "q.ask_price", "q.ask_size"))

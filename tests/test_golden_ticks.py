@@ -171,3 +171,17 @@ def test_symbols_and_sessions_are_independent(spark, trades, quotes):
     mine = sorted(tuple(r)[2:] for r in flow.where("symbol = 'ABC'").collect())
     assert mine == sorted(tuple(r)[2:] for r in alone.collect())
     assert flow.where("symbol = 'ZZZ'").count() == alone.count()
+
+
+def test_collapsing_copies_keeps_every_row(spark, trades, quotes):
+    # A made-up feed in which one quote and one trade were replayed many times.
+    from pyspark.sql import functions as F
+    forty = F.explode(F.sequence(F.lit(1), F.lit(40)))
+    copies_t = trades.unionByName(trades.where("seq = 4").withColumn("_n", forty).drop("_n"))
+    copies_q = quotes.unionByName(quotes.where("seq = 3").withColumn("_n", forty).drop("_n"))
+    plain = tape.classify_trades(copies_t, copies_q)
+    collapsed = tape.classify_trades(copies_t, copies_q, collapse_copies=True)
+    assert collapsed.count() == plain.count() == len(TRADES) + 40
+    assert sorted(map(tuple, collapsed.collect())) == sorted(map(tuple, plain.collect()))
+    flow = liquidity.liquidity_flow(copies_t, copies_q, collapse_copies=True)
+    assert sorted(map(tuple, flow.collect())) == sorted(map(tuple, liquidity.liquidity_flow(copies_t, copies_q).collect()))
