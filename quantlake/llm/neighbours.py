@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from quantlake.llm.corpus import keep
 
 #: Hash functions per bucket, and how many slots one of them can tell apart.
-FUNCTIONS, SLOTS = 4, 6
-SLOT_WIDTH = 1.0
-#: Vectors that one task compares at a time.
+FUNCTIONS, SLOTS = 4, 3
+SLOT_WIDTH = 1.2
+#: Buckets are cut into parts so that one of eight times the mean size has about this many vectors in each.
 PART_ROWS = 20_000
 _ROWS = "bucket int, part int, class_id long, vector array<float>"
 
@@ -75,7 +75,7 @@ def _cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, cosine: float = 0.35, recall: float = 0.97,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, cosine: float = 0.35, recall: float = 0.95,
             seed: int = 17) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each query row but itself.
 
@@ -103,7 +103,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, cosine: float =
                  .distinct().join(classes.select("vector", "class_id"), "vector").select("query_id", "class_id"))
     hashing = Hashing(size, seed)
     base = classes.select("class_id", "vector")
-    parts = math.ceil(max(1, base.count()) / PART_ROWS)
+    parts = math.ceil(max(1, 8 * base.count() / SLOTS**FUNCTIONS) / PART_ROWS)
 
     def place_rows(batches):
         for batch in batches:

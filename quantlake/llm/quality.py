@@ -5,6 +5,10 @@ corpus, give each document the weight p_target / p_raw. Documents are then drawn
 without replacement in proportion to their weights: Gumbel noise is added to the log
 weights and the largest keys stay.
 
+The n-grams are words, the first characters of longer words, and the fact that words
+repeat at once. Each counts once per document, as a text that repeats its own words
+does not make them common elsewhere.
+
 The raw corpus contains the target kind of text, so an n-gram that only target text
 uses is more frequent there by one constant factor. Weights are relative to that
 factor: an n-gram of ordinary target text weighs nothing, and one that target text
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -23,29 +28,59 @@ from pyspark.sql import functions as F
 
 from quantlake.llm.corpus import keep
 
+#: Buckets of each of the two hash tables, as a power of two.
 BITS = 18
 TOKEN = re.compile(r"\w+|[^\w\s]+")
+PREFIXES = (6, 8)
+REPEATS = "\0repeats"
 #: Pseudo-count of the target model at the corpus rate.
 PRIOR = 0.5
 #: An n-gram counts if its deviation is this many standard deviations, and this much in log terms.
-SIGNIFICANT, LEAST = 4.0, 1.0
+SIGNIFICANT, LEAST = 3.5, 1.2
+#: Scale of the noise: below 1, documents near in weight still change places, clearly worse ones rarely win.
+TEMPERATURE = 0.2
 #: Texts are hashed together up to about this many characters.
 BATCH_CHARS = 1 << 22
 
 
-def _ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of all words and word pairs of the texts, and the text each belongs to."""
-    tokens = [TOKEN.findall(t) for t in texts]
-    sizes = np.array([len(t) for t in tokens])
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    if not len(owner):
-        return np.empty(0, np.int64), owner
-    codes, distinct = pd.factorize(np.array([w for t in tokens for w in t], object))
-    words = pd.util.hash_array(distinct, categorize=False)[codes]
-    pairs = (words[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ words[1:]) * np.uint64(0xD6E8FEB86659FD93)
-    same = owner[:-1] == owner[1:]
-    return (np.concatenate([words, pairs[same]]) >> np.uint64(64 - BITS)).astype(np.int64), \
-        np.concatenate([owner, owner[1:][same]])
+def _distinct(text: str) -> set[str]:
+    """The distinct words and signs of a text, and a mark if many follow themselves."""
+    tokens = TOKEN.findall(text)
+    again = sum(map(eq, tokens, tokens[1:])) + sum(map(eq, tokens, tokens[2:]))
+    return {*tokens, REPEATS} if again > len(tokens) / 4 else set(tokens)
+
+
+def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the word of each distinct word per text, and the buckets of each word.
+
+    A word has a row for itself and for each prefix, with its buckets in both tables;
+    words shorter than a prefix have their own buckets there.
+    """
+    words = [_distinct(t) for t in texts]
+    owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+    codes, distinct = pd.factorize(np.array([w for of in words for w in of], object))
+    grams = [distinct, *(np.array([w[:n] + "-" if len(w) >= n else w for w in distinct], object) for n in PREFIXES)]
+    hashes = np.stack([pd.util.hash_array(g, categorize=False) for g in grams]) if len(distinct) \
+        else np.empty((len(grams), 0), np.uint64)
+    tables = [hashes >> np.uint64(64 - BITS), (hashes & np.uint64((1 << BITS) - 1)) + np.uint64(1 << BITS)]
+    return owner, codes, np.stack(tables).astype(np.int64)
+
+
+def _count(texts: list[str]) -> np.ndarray:
+    """Texts that hold each n-gram, by bucket."""
+    _, codes, buckets = _buckets(texts)
+    times = np.bincount(codes, minlength=buckets.shape[2])
+    return np.bincount(buckets.ravel(), np.broadcast_to(times, buckets.shape).ravel(), 2 << BITS).astype(np.int64)
+
+
+def _score(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """Log weight of each text: the sum over its distinct words.
+
+    Of a word's n-grams the most telling one counts. Of the two tables the milder
+    weight counts, so that sharing one bucket with a bad word does no harm.
+    """
+    owner, codes, buckets = _buckets(texts)
+    return np.bincount(owner, weights[buckets].max(axis=0).min(axis=0)[codes], len(texts))
 
 
 def _pieces(texts: pd.Series) -> Iterator[list[str]]:
@@ -74,18 +109,18 @@ def fit_weights(documents: DataFrame, target_ids: DataFrame, max_target: int = 2
         .select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, 1 << BITS), np.int64)
+        counts = np.zeros((2, 2 << BITS), np.int64)
         for batch in batches:
             for row, texts in enumerate((batch["text"], batch["text"][batch["chosen"]])):
                 for piece in _pieces(texts):
-                    counts[row] += np.bincount(_ngram_buckets(piece)[0], minlength=1 << BITS)
+                    counts[row] += _count(piece)
         bucket = np.flatnonzero(counts[0])
         yield pd.DataFrame({"bucket": bucket, "raw": counts[0, bucket], "target": counts[1, bucket]})
 
     # One row per bucket comes back, whatever the size of the corpus.
     table = marked.mapInPandas(count, "bucket long, raw long, target long") \
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    weights = np.zeros(1 << BITS)
+    weights = np.zeros(2 << BITS)
     if table["target"].sum():
         weights[table["bucket"]] = _log_weights(table["raw"].to_numpy(float), table["target"].to_numpy(float))
     return weights
@@ -107,19 +142,15 @@ def log_weight(weights: np.ndarray, text: Column) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found = []
-            for piece in _pieces(texts):
-                buckets, owner = _ngram_buckets(piece)
-                found.append(np.bincount(owner, weights[buckets], minlength=len(piece)))
-            yield pd.Series(np.concatenate(found or [np.empty(0)]))
+            yield pd.Series(np.concatenate([np.empty(0), *(_score(piece, weights) for piece in _pieces(texts))]))
 
     return score(text)
 
 
 def _noise(seed: int) -> Column:
-    """Gumbel noise that depends on ``doc_id`` and the seed alone."""
+    """Scaled Gumbel noise that depends on ``doc_id`` and the seed alone."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / 2.0**53
-    return -F.log(-F.log(uniform))
+    return -TEMPERATURE * F.log(-F.log(uniform))
 
 
 def _kth_largest(keys: DataFrame, k: int, few: int = 10_000) -> float:
@@ -145,7 +176,7 @@ def _kth_largest(keys: DataFrame, k: int, few: int = 10_000) -> float:
 
 def resample(documents: DataFrame, target_ids: DataFrame, k: int | None = None, seed: int = 17,
              max_target: int = 200_000) -> tuple[DataFrame, np.ndarray, float]:
-    """Draw ``k`` documents by importance weight.
+    """Draw ``k`` documents by importance weight, raised to 1 / ``TEMPERATURE``.
 
     Returns the drawn ``doc_id`` with ``log_weight`` and ``key``, the fitted weights and
     the smallest key drawn. By default ``k`` is the number of documents that the corpus
