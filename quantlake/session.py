@@ -38,8 +38,8 @@ def build_session(master: str | None = None, app_name: str = "quantlake",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, or else the one set on the context."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")

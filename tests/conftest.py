@@ -23,7 +23,7 @@ def spark():
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quantlake-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quantlake-tests-"))
     yield session
 
 
