@@ -39,7 +39,7 @@ def apportion(weights: np.ndarray, seats: int, most: np.ndarray | None = None) -
     step = 1 if short > 0 else -1
 
     def entry(i: int) -> tuple[float, int]:
-        return -step * weights[i] / (2 * given[i] + step), int(i)
+        return -step * weights[i] / (2 * given[i] + step), step * i  # ties go to the first
 
     def open_(i: int) -> bool:
         return weights[i] > 0 and (given[i] < most[i] if step > 0 else given[i] > 0)
@@ -49,7 +49,7 @@ def apportion(weights: np.ndarray, seats: int, most: np.ndarray | None = None) -
     for _ in range(abs(short)):
         if not queue:
             break
-        i = heapq.heappop(queue)[1]
+        i = step * heapq.heappop(queue)[1]
         given[i] += step
         if open_(i):
             heapq.heappush(queue, entry(i))
