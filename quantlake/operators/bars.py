@@ -33,6 +33,14 @@ def _order_key(value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(F.col("time"), F.col("seq")))
 
 
+def vwap(product: Column, volume: Column, complete: Column, low: Column, high: Column) -> Column:
+    """Volume-weighted mean price from sums; NULL unless every trade is ``complete`` and volume is not 0.
+
+    Rounding may put the quotient just outside the traded prices, so it is held between them.
+    """
+    return F.when(complete & (volume != 0), F.greatest(low, F.least(high, F.try_divide(product, volume))))
+
+
 def trade_measures(price: str = "price", volume: str = "volume") -> list[Column]:
     """Aggregate expressions of one trade bar.
 
@@ -49,7 +57,7 @@ def trade_measures(price: str = "price", volume: str = "volume") -> list[Column]
         F.min(price).alias("low"),
         F.max_by(price, _order_key(price)).alias("close"),
         F.coalesce(volume_sum, F.lit(0)).cast("long").alias("volume"),
-        F.when(F.count(pv) == F.count(F.lit(1)), F.try_divide(F.sum(pv), volume_sum)).alias("vwap"),
+        vwap(F.sum(pv), volume_sum, F.count(pv) == F.count(F.lit(1)), F.min(price), F.max(price)).alias("vwap"),
         F.avg(price).alias("twap"),
         F.count(price).alias("n_trd"),
     ]

@@ -44,4 +44,4 @@ def ingest_auctions(spark: SparkSession, folder: str) -> DataFrame:
     """Ingests the landed payloads as a stream and summarises the stored tables."""
     out = work_dir(spark, "ingest_auctions")
     return _ingest(spark, table_files(folder, "auction_payloads"), f"{out}/tables",
-                   f"{out}/checkpoint")
+                   f"{out}/checkpoint", all_landed=True)

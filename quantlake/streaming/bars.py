@@ -1,70 +1,83 @@
 """Tick bars maintained incrementally from tick streams.
 
-Bars are a streaming aggregation over event-time windows. A watermark bounds
-the state: a bucket's state is dropped once the watermark passes its end.
-The default allowed lateness (one hour) is far above how late ticks arrive
-in practice (minutes), so no row is dropped for lateness while state stays
-bounded by an hour of buckets per symbol.
-
-Each micro-batch emits the bars it changed (update mode). ``foreachBatch``
-appends them, tagged with the batch id, to a changelog table; the current
-bars are the latest entry per key. A batch replayed after a failure writes
-the same rows under the same id, so a restart neither loses nor
-double-counts rows.
-
-``lateness=None`` turns the watermark off: nothing is ever dropped, at the
-cost of keeping every bar in state.
+Each micro-batch is reduced to one mergeable row per key: sums, counts, extremes,
+and the first and last values with their ``(time, seq)``. It is written to a folder
+of the batch's own, and reading combines the rows of all batches. Rows may therefore
+arrive as late as they like, in any order of sessions, without any state in memory.
+A batch replayed after a failure replaces its own folder, so a restart neither loses
+nor double-counts rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.functions.timeparse import duration_micros
-from quantlake.operators.bars import quote_measures, trade_measures
-from quantlake.operators.liquidity import ADD_COLUMNS
+from quantlake.operators.bars import vwap, with_bar
+from quantlake.operators.liquidity import ADD_COLUMNS, quote_sides
 from quantlake.operators.ticks import load_quote_ticks, load_trade_ticks
 from quantlake.sources.schemas import QUOTE_TICKS, TRADE_TICKS
 
 KEYS = ["symbol", "session_date", "bar"]
+BOOK = ["bid_price", "bid_size", "ask_price", "ask_size"]
 
 
-def _windowed(ticks: DataFrame, every: str | int, lateness: str | None) -> tuple[DataFrame, list]:
-    """Ticks with a watermark (unless ``lateness`` is None) and the bar grouping keys.
+class Summary(NamedTuple):
+    """A mergeable aggregate: ``parts`` maps a column to how it is combined and what it starts
+    from; ``measures`` are the final columns."""
 
-    Event-time windows are aligned to the epoch, which coincides with the
-    session's midnight for every width that divides a day.
-    """
-    width = f"{duration_micros(every)} microseconds"
-    timed = ticks.where(F.col("time").isNotNull())
-    if lateness is not None:
-        timed = timed.withWatermark("time", lateness)
-    return timed, ["symbol", "session_date", F.window("time", width).alias("_w")]
+    keys: list[str]
+    parts: dict[str, tuple]
+    measures: list[Column]
 
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[how(start).alias(c) for c, (how, start) in self.parts.items()])
 
-def _changelog_sink(out: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(out))
-    return write
+    def combine(self, parts: DataFrame) -> DataFrame:
+        merged = parts.groupBy(*self.keys).agg(*[how(F.col(c)).alias(c) for c, (how, _) in self.parts.items()])
+        return merged.select(*self.keys, *self.measures)
+
+
+def _dated(column: str) -> Column:
+    """A non-NULL value behind its place in the tape, so that minimum and maximum find first and last."""
+    return F.when(F.col(column).isNotNull(), F.struct("time", "seq", F.col(column).alias("value")))
+
+
+def _one_if(condition: Column) -> Column:
+    return condition.cast("long")
 
 
-def _run(updates: DataFrame, out: str, checkpoint: str) -> None:
-    query = (updates.writeStream.outputMode("update")
-             .foreachBatch(_changelog_sink(out))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def trade_bar_summary() -> Summary:
+    product = F.col("price") * F.col("volume")
+    return Summary(KEYS, {
+        "first": (F.min, _dated("price")), "last": (F.max, _dated("price")),
+        "high": (F.max, F.col("price")), "low": (F.min, F.col("price")),
+        "volume": (F.sum, F.coalesce("volume", F.lit(0)).cast("long")), "product": (F.sum, product),
+        "incomplete": (F.sum, _one_if(product.isNull())), "prices": (F.sum, F.col("price")),
+        "n_trd": (F.sum, _one_if(F.col("price").isNotNull())),
+    }, [F.col("first.value").alias("open"), F.col("high"), F.col("low"), F.col("last.value").alias("close"),
+        F.col("volume"), vwap(F.col("product"), F.col("volume"), F.col("incomplete") == 0, F.col("low"),
+                              F.col("high")).alias("vwap"),
+        F.try_divide("prices", "n_trd").alias("twap"), F.col("n_trd")])
+
+
+def quote_bar_summary() -> Summary:
+    return Summary(KEYS, {c: (F.max, _dated(c)) for c in BOOK} | {
+        "n_quo": (F.sum, _one_if(F.col("bid_price").isNotNull()))},
+        [*(F.col(f"{c}.value").alias(c) for c in BOOK), F.col("n_quo")])
+
+
+def liquidity_added_summary() -> Summary:
+    return Summary([*KEYS, "price"], {c: (F.sum, F.coalesce(c, F.lit(0)).cast("long")) for c in ADD_COLUMNS},
+                   [F.col(c) for c in ADD_COLUMNS])
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None):
     """File stream over ``source`` with a declared schema; optionally a few files per micro-batch.
 
-    Capping files per trigger keeps each micro-batch, and so each state
-    update, bounded when a large backlog is waiting.
+    Capping files per trigger keeps each micro-batch bounded when a large backlog is waiting.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -72,71 +85,35 @@ def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def current_rows(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
-    """The latest changelog entry of every key: the current state of the aggregate."""
-    log = spark.read.parquet(changelog)
-    measures = [c for c in log.columns if c not in (*keys, "_batch")]
-    latest = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return (log.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-            .select(*keys, *measures))
-
-
-def trade_bar_updates(trades: DataFrame, every: str | int = "5 minutes",
-                      lateness: str | None = "1 hour") -> DataFrame:
-    """Streaming trade bars (non-empty buckets only) of a parsed trade stream."""
-    stream, group = _windowed(trades, every, lateness)
-    return stream.groupBy(*group).agg(*trade_measures()).select(
-        "symbol", "session_date", F.col("_w.end").alias("bar"),
-        "open", "high", "low", "close", "volume", "vwap", "twap", "n_trd")
-
-
-def quote_bar_updates(quotes: DataFrame, every: str | int = "5 minutes",
-                      lateness: str | None = "1 hour") -> DataFrame:
-    """Streaming quote bars (non-empty buckets only) of a parsed quote stream."""
-    stream, group = _windowed(quotes, every, lateness)
-    return stream.groupBy(*group).agg(*quote_measures()).select(
-        "symbol", "session_date", F.col("_w.end").alias("bar"),
-        "bid_price", "bid_size", "ask_price", "ask_size", "n_quo")
-
-
-def liquidity_added_updates(quotes: DataFrame, every: str | int = "5 minutes",
-                            lateness: str | None = "1 hour") -> DataFrame:
-    """Streaming displayed size per bucket and price level."""
-    sides = F.array(
-        F.struct(F.col("bid_price").alias("price"), F.col("bid_size").alias("add_bid_size"),
-                 F.lit(None).cast("long").alias("add_ask_size")),
-        F.struct(F.col("ask_price").alias("price"), F.lit(None).cast("long").alias("add_bid_size"),
-                 F.col("ask_size").alias("add_ask_size")))
-    stream, group = _windowed(quotes, every, lateness)
-    flat = stream.select("symbol", "session_date", "time", F.inline(sides)).where(F.col("price").isNotNull())
-    return flat.groupBy(*group, "price").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ADD_COLUMNS]).select(
-        "symbol", "session_date", F.col("_w.end").alias("bar"), "price", *ADD_COLUMNS)
+def _run(rows: DataFrame, summary: Summary, out: str, checkpoint: str) -> DataFrame:
+    """Reduce everything that has arrived, batch by batch, and return the current state."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summary.reduce(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    spark = rows.sparkSession
+    empty = summary.reduce(spark.createDataFrame([], rows.schema)).schema
+    return summary.combine(spark.read.schema(empty).parquet(out))
 
 
 def run_streaming_trade_bars(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             every: str | int = "5 minutes", lateness: str | None = "1 hour",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Processes every trade file available under ``source`` and returns the current bars."""
+                             every: str | int = "5 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Processes every trade file available under ``source`` and returns the current non-empty bars."""
     trades = load_trade_ticks(read_stream(spark, source, TRADE_TICKS, max_files_per_trigger))
-    _run(trade_bar_updates(trades, every, lateness), out, checkpoint)
-    return current_rows(spark, out, KEYS)
+    return _run(with_bar(trades.where("time is not null"), every), trade_bar_summary(), out, checkpoint)
 
 
 def run_streaming_quote_bars(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             every: str | int = "5 minutes", lateness: str | None = "1 hour",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Processes every quote file available under ``source`` and returns the current bars."""
+                             every: str | int = "5 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Processes every quote file available under ``source`` and returns the current non-empty bars."""
     quotes = load_quote_ticks(read_stream(spark, source, QUOTE_TICKS, max_files_per_trigger))
-    _run(quote_bar_updates(quotes, every, lateness), out, checkpoint)
-    return current_rows(spark, out, KEYS)
+    return _run(with_bar(quotes.where("time is not null"), every), quote_bar_summary(), out, checkpoint)
 
 
 def run_streaming_liquidity_added(spark: SparkSession, source: str, out: str, checkpoint: str,
                                   every: str | int = "5 minutes",
-                                  lateness: str | None = "1 hour",
-        max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every quote file available under ``source``; returns size per bucket and price."""
     quotes = load_quote_ticks(read_stream(spark, source, QUOTE_TICKS, max_files_per_trigger))
-    _run(liquidity_added_updates(quotes, every, lateness), out, checkpoint)
-    return current_rows(spark, out, [*KEYS, "price"])
+    return _run(quote_sides(quotes, every), liquidity_added_summary(), out, checkpoint)
