@@ -29,7 +29,7 @@ PAYLOAD_KEY = ["feed", "requested_type", "version"]
 AUCTION_KEY = ["type", "cusip", "issueDate"]
 RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in AUCTION_RECORD_FIELDS])
 _CHECKED = T.StructType([T.StructField("term", T.StringType()), T.StructField("cusip", T.StringType())])
-_ELEMENTS = "array<string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -37,9 +37,19 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(PAYLOAD_KEY)
 
 
+def _only_value(body, kind: str):
+    """Array of the JSON values in ``body``, read as ``kind``, if there is exactly one; else NULL.
+
+    Inside brackets of its own a body must be valid to its end: trailing text and a
+    second value show, which a parser that stops after the first value misses.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>", _STRICT)
+    return F.when(F.array_size(values) == 1, values)
+
+
 def _elements(body):
     """The body's array elements as JSON texts; NULL when the body is not a JSON array."""
-    return F.from_json(body, _ELEMENTS)
+    return F.get(_only_value(body, "array<string>"), 0)
 
 
 def parse_auctions(payloads: DataFrame, blob: str = "record") -> DataFrame:
@@ -88,6 +98,11 @@ def require_valid(records: DataFrame, samples: int = 5) -> None:
         raise ValueError(f"auction records break the format rules: {shown}")
 
 
+def _count(values):
+    """Length of an array, 0 for NULL under any session setting."""
+    return F.coalesce(F.array_size(values), F.lit(0)).cast("long")
+
+
 def validation_gate(payloads: DataFrame) -> DataFrame:
     """Per run version: payload, record and failure counts and whether it may be written.
 
@@ -99,12 +114,9 @@ def validation_gate(payloads: DataFrame) -> DataFrame:
     per_payload = distinct_payloads(payloads).select("version", elements.alias("_elements")).select(
         "version",
         F.col("_elements").isNull().cast("long").alias("_bad_payload"),
-        F.coalesce(F.size(F.col("_elements")).cast("long") * F.col("_elements").isNotNull().cast("long"),
-                   F.lit(0)).alias("_records"),
-        F.coalesce(F.size(F.filter(checked, lambda r: ~term_ok(r["term"]))), F.lit(0))
-        .cast("long").alias("_bad_term"),
-        F.coalesce(F.size(F.filter(checked, lambda r: ~cusip_ok(r["cusip"]))), F.lit(0))
-        .cast("long").alias("_bad_cusip"))
+        _count(F.col("_elements")).alias("_records"),
+        _count(F.filter(checked, lambda r: ~term_ok(r["term"]))).alias("_bad_term"),
+        _count(F.filter(checked, lambda r: ~cusip_ok(r["cusip"]))).alias("_bad_cusip"))
     gate = per_payload.groupBy("version").agg(
         F.count(F.lit(1)).alias("n_payloads"),
         F.sum("_bad_payload").alias("n_bad_payloads"),
@@ -119,7 +131,7 @@ def validation_gate(payloads: DataFrame) -> DataFrame:
 def payload_rejects(payloads: DataFrame) -> DataFrame:
     """Responses whose body is not a JSON array: ``not_json`` or ``not_array``."""
     rejected = distinct_payloads(payloads).where(_elements(F.col("body")).isNull())
-    reason = F.when(F.get_json_object(F.col("body"), "$").isNull(), F.lit("not_json")) \
+    reason = F.when(_only_value(F.col("body"), "string").isNull(), F.lit("not_json")) \
         .otherwise(F.lit("not_array"))
     return rejected.select(*PAYLOAD_KEY, reason.alias("reason"),
                            F.length("body").cast("int").alias("n_chars"))
@@ -163,6 +175,12 @@ def accepted_records(payloads: DataFrame) -> DataFrame:
     return parse_auctions(payloads).join(accepted, "version", "left_semi")
 
 
+def stored_rows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results and calendar rows that the stored tables hold once every run was offered."""
+    records = accepted_records(payloads)
+    return auctioned_snapshot(records), upcoming_snapshot(records)
+
+
 def new_rows(snapshot: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Snapshot rows whose ``(version, type)`` is not stored yet (NULL types compare equal)."""
     if stored is None:

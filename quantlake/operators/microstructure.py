@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.functions.safe import ratio, simple_return
-from quantlake.operators.bars import with_bar
+from quantlake.operators.bars import vwap, with_bar
 
 KEYS = ("symbol", "session_date")
 
@@ -130,11 +130,15 @@ def approx_spread_quantiles(quotes: DataFrame, accuracy: int = 10_000,
             .select(*by, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
 
 
-def approx_distinct_price_levels(trades: DataFrame, rsd: float = 0.01,
+def approx_distinct_price_levels(trades: DataFrame, log_buckets: int = 14,
                                  by: Sequence[str] = KEYS) -> DataFrame:
-    """Approximate count of distinct traded prices per key (HyperLogLog++)."""
+    """Approximate count of distinct traded prices per key, from a HyperLogLog sketch.
+
+    The sketch holds few values exactly, so small groups are counted right as well.
+    """
+    sketch = F.hll_sketch_agg(F.col("price").cast("string"), F.lit(log_buckets))
     return trades.groupBy(*by).agg(
-        F.approx_count_distinct("price", rsd).cast("long").alias("n_levels"),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("n_levels"),
         F.count(F.lit(1)).alias("n_trades"))
 
 
@@ -161,21 +165,19 @@ def vwap_dispersion_bars(trades: DataFrame, every: str | int = "5 minutes",
 
     Over trades with both a price and a volume: ``volume``, ``vwap`` and
     ``vwap_std``, the volume-weighted standard deviation of price around the
-    VWAP, ``sqrt(sum(v * (p - vwap)^2) / sum(v))``. It is computed from the
-    sums of ``v``, ``v * p`` and ``v * p^2`` in one aggregate, so it combines
-    map-side like any sum. Buckets whose volume sums to 0 have NULL ``vwap``
-    and ``vwap_std``.
+    VWAP, ``sqrt(sum(v * (p - vwap)^2) / sum(v))``. Trades are first summed per price
+    level, then distances are taken from the finished VWAP, so a bucket with one price
+    deviates by exactly 0. Buckets whose volume sums to 0 have NULL ``vwap`` and
+    ``vwap_std``.
     """
-    priced = (with_bar(trades.where(F.col("time").isNotNull() & F.col("price").isNotNull()
+    levels = (with_bar(trades.where(F.col("time").isNotNull() & F.col("price").isNotNull()
                                     & F.col("volume").isNotNull()), every)
-              .withColumn("_v", F.col("volume").cast("double")))
-    sums = priced.groupBy(*by, "bar").agg(
-        F.sum("volume").alias("volume"),
-        F.sum("_v").alias("_sv"),
-        F.sum(F.col("_v") * F.col("price")).alias("_svp"),
-        F.sum(F.col("_v") * F.col("price") * F.col("price")).alias("_svpp"),
-        F.count(F.lit(1)).alias("n_trd"))
-    vwap = ratio(F.col("_svp"), F.col("_sv"))
-    variance = ratio(F.col("_svpp"), F.col("_sv")) - vwap * vwap
-    return sums.select(*by, "bar", "volume", vwap.alias("vwap"),
-                       F.sqrt(F.when(variance < 0, F.lit(0.0)).otherwise(variance)).alias("vwap_std"), "n_trd")
+              .groupBy(*by, "bar", "price").agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_trd")))
+    bucket = Window.partitionBy(*by, "bar")
+    low, high = F.min("price").over(bucket), F.max("price").over(bucket)
+    mean = vwap(F.sum(F.col("volume") * F.col("price")).over(bucket), F.sum("volume").over(bucket), F.lit(True), low, high)
+    distance = F.col("price") - F.col("vwap")
+    return levels.withColumn("vwap", mean).groupBy(*by, "bar").agg(
+        F.sum("volume").alias("volume"), F.first("vwap").alias("vwap"),
+        F.sqrt(ratio(F.sum(F.col("volume") * distance * distance), F.sum("volume"))).alias("vwap_std"),
+        F.sum("n_trd").alias("n_trd"))

@@ -24,10 +24,16 @@ def payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_auction_payloads(spark, table_path(folder, "auction_payloads"))
 
 
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """A stored table, or ``None`` if nothing has been written to ``path`` yet."""
+def read_stored(spark: SparkSession, path: str, schema, dates: tuple | None = None) -> DataFrame | None:
+    """A stored table, or ``None`` if nothing has been written to ``path`` yet.
+
+    ``dates``, the first and last run date wanted, leaves all other partitions unread.
+    """
     try:
-        return spark.read.parquet(path).select(*schema.names)
+        stored = spark.read.parquet(path)
+        if dates:
+            stored = stored.where(F.col(PARTITION).between(*dates))
+        return stored.select(*schema.names)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -39,12 +45,13 @@ def stored_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return stored if stored is not None else spark.createDataFrame([], schema)
 
 
-def append_snapshot(spark: SparkSession, snapshot: DataFrame, path: str, schema) -> None:
+def append_snapshot(spark: SparkSession, snapshot: DataFrame, path: str, schema, dates: tuple | None = None) -> None:
     """Appends the rows of every ``(version, type)`` not yet stored at ``path``.
 
-    The first append creates the table; stored rows are never changed.
+    The first append creates the table; stored rows are never changed. ``dates``, the
+    first and last run date in ``snapshot``, spares reading the rest of the history.
     """
-    rows = auc.new_rows(snapshot, read_stored(spark, path, schema))
+    rows = auc.new_rows(snapshot, read_stored(spark, path, schema, dates))
     (rows.select(*schema.names).withColumn(PARTITION, F.to_date("version"))
      .write.mode("append").partitionBy(PARTITION).parquet(path))
 
@@ -59,9 +66,13 @@ def append_auction_tables(spark: SparkSession, landed: DataFrame, auctioned_path
     are skipped, offering several runs at once stores the same rows as
     offering them one by one in version order.
     """
-    records = auc.accepted_records(landed)
-    append_snapshot(spark, auc.auctioned_snapshot(records), auctioned_path, AUCTIONED_TABLE)
-    append_snapshot(spark, auc.upcoming_snapshot(records), upcoming_path, UPCOMING_TABLE)
+    run_date = F.to_date("version")
+    dates = tuple(landed.agg(F.min(run_date), F.max(run_date)).first())
+    if dates[0] is None:
+        return
+    auctioned, upcoming = auc.stored_rows(landed)
+    append_snapshot(spark, auctioned, auctioned_path, AUCTIONED_TABLE, dates)
+    append_snapshot(spark, upcoming, upcoming_path, UPCOMING_TABLE, dates)
 
 
 def quarantine_rejects(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
@@ -133,41 +144,41 @@ def append_upcoming_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Repeats of (version, type, cusip) in the stored tables."""
-    return auc.snapshot_key_violations(*build_tables(spark, folder))
+    return auc.snapshot_key_violations(*auc.stored_rows(payloads(spark, folder)))
 
 
 def latest_auction_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each auction as the latest stored version shows it."""
-    return auc.latest_auction_results(build_tables(spark, folder)[0])
+    return auc.latest_auction_results(auc.stored_rows(payloads(spark, folder))[0])
 
 
 def auction_results_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each auction as of the midpoint between the first and last stored version."""
-    return auc.auction_results_as_of(build_tables(spark, folder)[0])
+    return auc.auction_results_as_of(auc.stored_rows(payloads(spark, folder))[0])
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Auctions gained, lost and kept between consecutive stored versions."""
-    return auc.snapshot_changes(build_tables(spark, folder)[0])
+    return auc.snapshot_changes(auc.stored_rows(payloads(spark, folder))[0])
 
 
 def yield_history(spark: SparkSession, folder: str) -> DataFrame:
     """High yield history per type and term."""
-    return auc.yield_history(auc.latest_auction_results(build_tables(spark, folder)[0]))
+    return auc.yield_history(auc.latest_auction_results(auc.stored_rows(payloads(spark, folder))[0]))
 
 
 def reopening_history(spark: SparkSession, folder: str) -> DataFrame:
     """Issues and reopenings per CUSIP."""
-    return auc.reopening_history(auc.latest_auction_results(build_tables(spark, folder)[0]))
+    return auc.reopening_history(auc.latest_auction_results(auc.stored_rows(payloads(spark, folder))[0]))
 
 
 def upcoming_to_auctioned_match(spark: SparkSession, folder: str) -> DataFrame:
     """Announced auctions followed to their first stored results."""
-    auctioned, upcoming = build_tables(spark, folder)
+    auctioned, upcoming = auc.stored_rows(payloads(spark, folder))
     return auc.upcoming_to_auctioned_match(upcoming, auctioned,
                                            auc.latest_auction_results(auctioned))
 
 
 def current_upcoming_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Pending auctions of the newest stored calendar snapshot."""
-    return auc.current_upcoming_calendar(build_tables(spark, folder)[1])
+    return auc.current_upcoming_calendar(auc.stored_rows(payloads(spark, folder))[1])

@@ -6,6 +6,8 @@ import math
 
 import duckdb
 
+from quantlake.operators import bars
+from quantlake.operators import microstructure as micro
 from quantlake.plans import ticks
 
 
@@ -88,3 +90,22 @@ def test_vwap_dispersion_matches_a_two_pass_computation(spark, tables_mid):
         std = (sum(v * (p - vwap) ** 2 for p, v in rows) / volume) ** 0.5
         assert abs(r["vwap"] - vwap) <= 1e-9 * abs(vwap)
         assert abs(r["vwap_std"] - std) <= 1e-6 * max(abs(vwap), 1.0) ** 0.5 + 1e-9
+
+
+def test_vwap_lies_between_low_and_high(spark, tables_mid):
+    outside = bars.trade_bars(ticks.trades(spark, tables_mid)).where("vwap < low or vwap > high")
+    assert outside.count() == 0
+
+
+def test_one_price_has_no_dispersion(spark, tables_small):
+    found = micro.vwap_dispersion_bars(ticks.trades(spark, tables_small))
+    single = (bars.sparse_trade_bars(ticks.trades(spark, tables_small).where("price is not null and volume > 0"))
+              .where("low = high").select("symbol", "session_date", "bar"))
+    joined = found.join(single, ["symbol", "session_date", "bar"]).where("volume > 0")
+    assert joined.count() > 0 and joined.where("vwap_std <> 0").count() == 0
+
+
+def test_distinct_prices_of_thousands_of_small_groups(spark):
+    trades = spark.range(5000 * 15).selectExpr("cast(id % 5000 as string) as symbol", "date'2025-03-03' as session_date",
+                                               "10 + floor(id / 5000) * 0.01D as price")
+    assert micro.approx_distinct_price_levels(trades).where("n_levels <> 15 or n_trades <> 15").count() == 0

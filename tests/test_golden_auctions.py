@@ -143,3 +143,31 @@ def test_snapshot_changes_counts_keys(spark):
     got = {(r["version"], r["type"]): (r["prev_version"], r["n_added"], r["n_removed"], r["n_kept"])
            for r in auc.snapshot_changes(table).collect()}
     assert got == {(V2, "Bill"): (V1, 1, 1, 1), (V2, "Note"): (V1, 1, 0, 0)}
+
+
+# Made up for the test: response bodies that are and are not one JSON array.
+BODIES = {
+    "[]": None, ' [{"cusip": "912797AB1"}] \n': None, '[{"a": [1, {"b": "]"}]}]': None,
+    '[{"a": "1"}]<html>': "not_json", '[{"a": "1"}][{"a": "2"}]': "not_json", "[{'a': '1'}]": "not_json",
+    "[NaN]": "not_json", '[{"a": "1"}': "not_json", "": "not_json", "null": "not_array", '{"a": "1"}': "not_array",
+    '"text"': "not_array", "12": "not_array", '[{"a": "1"}], [{"a": "2"}]': "not_json",
+}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_only_one_whole_json_array_is_accepted(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        made = [("auctioned", f"t{i:02}", dt.datetime(2024, 1, 1 + i), body) for i, body in enumerate(BODIES)]
+        bad_term = '[{"term": "13 Week", "cusip": "912797AB1"}, {"term": "13-Week", "cusip": "912797AB1"}]'
+        made.append(("auctioned", "bad", dt.datetime(2024, 3, 1), bad_term))
+        table = spark.createDataFrame(made, AUCTION_PAYLOADS)
+        rejects = {r.requested_type: r.reason for r in auc.payload_rejects(table).collect()}
+        assert rejects == {f"t{i:02}": why for i, why in enumerate(BODIES.values()) if why}
+        gate = {r.version: r for r in auc.validation_gate(table).collect()}
+        assert [gate[m[2]].n_bad_payloads for m in made[:-1]] == [int(bool(why)) for why in BODIES.values()]
+        last = gate[dt.datetime(2024, 3, 1)]
+        assert (last.n_records, last.n_bad_term, last.n_bad_cusip, last.accepted) == (2, 1, 0, False)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
