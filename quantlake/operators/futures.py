@@ -99,15 +99,19 @@ def rank_by_expiry(panel: DataFrame, n: int = 3, max_z: float | None = 1.5) -> D
     the earliest ``(delist_date, ts_code)`` keeps it. With ``max_z`` set, only
     dates kept by :func:`drop_expiry_outliers` are labelled.
     """
-    front = front_contract(panel)
+    product, day = Window.partitionBy("fut_code"), Window.partitionBy("fut_code", "trade_date")
+    # Placed by product once, which serves every later window and aggregate as well.
+    rows = panel.select("fut_code", "trade_date", "ts_code", "delist_date", "close").repartition("fut_code")
+    front = F.min(F.struct(F.col("delist_date").isNull().alias("no_expiry"), "delist_date", "ts_code")).over(day)
+    rows = rows.withColumn("_front", front)
+    is_front = F.col("ts_code") == F.col("_front.ts_code")
     if max_z is not None:
-        kept = drop_expiry_outliers(front, max_z).select("fut_code", "trade_date")
-        front = front.join(kept, ["fut_code", "trade_date"], "left_semi")
-    anchor = front.select("fut_code", "trade_date", F.col("ts_code").alias("_c1_code"),
-                          F.month("delist_date").alias("_c1_month"))
-    rows = panel.join(anchor, ["fut_code", "trade_date"], "inner")
-    offset = F.pmod(F.month("delist_date") - F.col("_c1_month"), F.lit(12))
-    series = (F.when(F.col("ts_code") == F.col("_c1_code"), F.lit("c1"))
+        gap = F.datediff("_front.delist_date", "trade_date")
+        once = F.when(is_front, gap)  # each date counts once
+        zscore = safe_ratio(F.abs(gap - F.avg(once).over(product)), F.stddev_samp(once).over(product))
+        rows = rows.withColumn("_z", zscore).where(F.col("_z") <= max_z)
+    offset = F.pmod(F.month("delist_date") - F.month("_front.delist_date"), F.lit(12))
+    series = (F.when(is_front, F.lit("c1"))
               .when((offset >= 1) & (offset < n), F.concat(F.lit("c"), (offset + 1).cast("string"))))
     labelled = rows.withColumn("series", series).where(F.col("series").isNotNull())
     pick = F.min(F.struct("delist_date", "ts_code", "close")).alias("_pick")
@@ -126,7 +130,7 @@ def rank_by_open_interest(panel: DataFrame, n: int = 3) -> DataFrame:
     its expiry is at least the latest expiry of every contract before it in
     that order, so a running maximum and a row number give the labels.
     """
-    rows = panel.where(F.col("oi").isNotNull())
+    rows = panel.where(F.col("oi").isNotNull()).repartition("fut_code")
     day = Window.partitionBy("fut_code", "trade_date").orderBy(
         F.col("oi").desc(), F.col("delist_date").asc(), F.col("ts_code").asc())
     floor = F.max("delist_date").over(day.rowsBetween(Window.unboundedPreceding, -1))
@@ -146,13 +150,13 @@ def series_panel(ranked: DataFrame) -> DataFrame:
     each carried down from the last earlier non-NULL value without limit;
     leading gaps stay NULL and a NULL close is filled like a missing row.
     """
-    dates = ranked.select("fut_code", "trade_date").distinct()
-    labels = ranked.groupBy("fut_code").agg(F.array_sort(F.collect_set("series")).alias("_labels"))
-    grid = dates.join(labels, "fut_code").select("fut_code", "trade_date",
-                                                 F.explode("_labels").alias("series"))
-    cells = grid.join(ranked.select("fut_code", "trade_date", "series", "ts_code",
-                                    F.col("close").alias("_close")),
-                      ["fut_code", "trade_date", "series"], "left")
+    cell = F.struct("series", F.struct("ts_code", F.col("close").alias("_close")))
+    days = ranked.groupBy("fut_code", "trade_date").agg(F.map_from_entries(F.collect_list(cell)).alias("_cells"))
+    used = F.collect_set(F.map_keys("_cells")).over(Window.partitionBy("fut_code"))
+    grid = days.withColumn("_labels", F.array_distinct(F.flatten(used))).select(
+        "fut_code", "trade_date", "_cells", F.explode("_labels").alias("series"))
+    cells = grid.withColumn("_cell", F.try_element_at("_cells", F.col("series"))).select(
+        "fut_code", "trade_date", "series", "_cell.ts_code", "_cell._close")
     down = (Window.partitionBy(*SERIES_KEYS).orderBy("trade_date")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return cells.select("fut_code", "trade_date", "series",
@@ -323,3 +327,32 @@ def panel_unmatched_prices(contracts: DataFrame, prices: DataFrame) -> DataFrame
         F.count_distinct("trade_date").alias("n_dates"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"))
+
+
+def rolling_pnl(both: DataFrame, panel: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Profit of holding one contract of each series and rolling it at the close.
+
+    The contract of a series' previous row is held until this row's date, so both
+    prices of a day's profit are its own and the gap to the next contract never
+    counts. A price is the last non-NULL close at or before its date. ``cum_pnl``
+    counts days without a profit as 0.
+    """
+    series = ["method", *SERIES_KEYS]
+    w = Window.partitionBy(*series).orderBy("trade_date")
+    held = both.select(*series, "trade_date", F.lag("ts_code").over(w).alias("held_code"),
+                       F.lag("trade_date").over(w).alias("_before"))
+    asked = held.where(F.col("held_code").isNotNull()).select(
+        *series, "trade_date", F.col("held_code").alias("ts_code"),
+        F.explode(F.array("_before", "trade_date")).alias("_date"), F.lit(None).cast("double").alias("_close"))
+    closes = panel.select("ts_code", F.col("trade_date").alias("_date"), F.col("close").alias("_close"))
+    so_far = Window.partitionBy("ts_code").orderBy("_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    priced = (asked.unionByName(closes, allowMissingColumns=True)
+              .withColumn("_px", F.last("_close", ignorenulls=True).over(so_far)).where(F.col("method").isNotNull()))
+    now = F.col("_date") == F.col("trade_date")
+    prices = priced.groupBy(*series, "trade_date").agg(F.max(F.when(~now, F.col("_px"))).alias("prev_px"),
+                                                       F.max(F.when(now, F.col("_px"))).alias("px"))
+    multiplier = contracts.select(F.col("ts_code").alias("held_code"), "multiplier")
+    daily = (held.drop("_before").join(prices, [*series, "trade_date"], "left").join(multiplier, "held_code", "left")
+             .withColumn("pnl", (F.col("px") - F.col("prev_px")) * F.col("multiplier")))
+    total = F.sum(F.coalesce("pnl", F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select(*series, "trade_date", "held_code", "prev_px", "px", "pnl", total.alias("cum_pnl"))
