@@ -323,4 +323,69 @@ def current_upcoming_calendar(upcoming: DataFrame) -> DataFrame:
                     "_row.offeringAmount", "_row.announcementDate", "_row.auctionDate"))
 
 
+def _nulls_last(*columns: str):
+    """Sort key by several columns in ascending order, missing values behind all others."""
+    return F.struct(*[part for c in columns for part in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))])
+
+
+def record_history(auctioned: DataFrame) -> DataFrame:
+    """Periods of stored versions over which an auction's record stayed the same.
+
+    ``valid_to`` is the next stored version after the period, NULL if there is none.
+    The version list is small, one row per run; a period is a run of versions whose
+    number minus the row's own number stays constant.
+    """
+    measures = ["term", "reopening", "highYield", "highDiscountMargin", "interestRate", "highPrice"]
+    in_time = Window.orderBy("version")
+    versions = auctioned.select("version").distinct().select(
+        "version", F.row_number().over(in_time).alias("_n"), F.lead("version").over(in_time).alias("_next"))
+    order = _nulls_last("highPrice", "highYield", "term", "reopening", "highDiscountMargin", "interestRate")
+    rows = _keyed(auctioned).groupBy("version", *AUCTION_KEY).agg(F.min(order).alias("_row")).select(
+        "version", *AUCTION_KEY, *[F.col(f"_row.{m}").alias(m) for m in measures]).join(versions, "version")
+    same = Window.partitionBy(*AUCTION_KEY, *measures).orderBy("version")
+    return rows.withColumn("_run", F.col("_n") - F.row_number().over(same)).groupBy(
+        *AUCTION_KEY, *measures, "_run").agg(
+        F.min("version").alias("valid_from"), F.max_by("_next", "version").alias("valid_to"),
+        F.count(F.lit(1)).alias("n_versions")).select(*AUCTION_KEY, "valid_from", "valid_to", "n_versions", *measures)
+
+
+def debt_outstanding(auctioned: DataFrame) -> DataFrame:
+    """Amounts issued, matured and outstanding per type and month, from each auction's latest record.
+
+    Maturity and amount are in the record's own JSON; auctions without a valid one are left out.
+    """
+    def field(name: str):
+        return F.get_json_object("blob", f"$.{name}")
+
+    amount = F.when(field("offeringAmount").rlike("^[0-9]+$"), field("offeringAmount").try_cast("bigint"))
+    maturity = F.when(field("maturityDate").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$"), utc_timestamp(field("maturityDate")))
+    rows = _keyed(auctioned).withColumns({"_age": -F.unix_micros("version"), "_amount": amount, "_matures": maturity})
+    latest = rows.groupBy(*AUCTION_KEY).agg(
+        F.min(_nulls_last("_age", "highPrice", "highYield", "_amount", "_matures")).alias("_row")) \
+        .select("type", "issueDate", "_row._amount", "_row._matures").dropna(subset=["_amount", "_matures"])
+    flows = latest.select("type", F.inline(F.array(
+        F.struct(F.trunc("issueDate", "month").alias("month"), F.col("_amount").alias("issued"), F.lit(0).cast("long").alias("matured")),
+        F.struct(F.trunc("_matures", "month").alias("month"), F.lit(0).cast("long").alias("issued"), F.col("_amount").alias("matured")))))
+    months = flows.groupBy("type", "month").agg(F.sum("issued").alias("issued"), F.sum("matured").alias("matured"))
+    so_far = Window.partitionBy("type").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("outstanding", F.sum(F.col("issued") - F.col("matured")).over(so_far))
+
+
+def auction_tail(latest: DataFrame, closes: DataFrame, quotes: DataFrame) -> DataFrame:
+    """High yield minus the last when-issued yield quoted by the close of bidding.
+
+    ``latest`` is :func:`latest_auction_results`. Quotes are reduced to one per auction
+    before they meet the results.
+    """
+    key = ["cusip", "issue_date"]
+    closed = closes.groupBy(*key).agg(F.max("close_time").alias("close_time"))
+    valid = quotes.where(F.col("wi_yield").isNotNull() & ~F.isnan("wi_yield"))
+    last = valid.join(closed, key).where(F.col("quote_time") <= F.col("close_time")).groupBy(*key).agg(
+        F.max_by("wi_yield", F.struct("quote_time", "quote_id")).alias("wi_yield"))
+    rows = latest.select("type", "cusip", "issueDate", "term", "highYield", F.to_date("issueDate").alias("issue_date"))
+    return rows.join(closed, key, "left").join(last, key, "left").select(
+        "type", "cusip", "issueDate", "term", "highYield", "close_time", "wi_yield",
+        (F.col("highYield") - F.col("wi_yield")).alias("tail"))
+
+
 STORED_SCHEMAS = {"auctioned": AUCTIONED_TABLE, "upcoming": UPCOMING_TABLE}

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlake.functions.safe import ratio, simple_return
+from quantlake.functions.timeparse import duration_micros
 from quantlake.operators.bars import vwap, with_bar
+from quantlake.operators.tape import classify_trades
 
 KEYS = ("symbol", "session_date")
 
@@ -181,3 +183,59 @@ def vwap_dispersion_bars(trades: DataFrame, every: str | int = "5 minutes",
         F.sum("volume").alias("volume"), F.first("vwap").alias("vwap"),
         F.sqrt(ratio(F.sum(F.col("volume") * distance * distance), F.sum("volume"))).alias("vwap_std"),
         F.sum("n_trd").alias("n_trd"))
+
+
+def flow_signal(imbalance: DataFrame, returns: DataFrame, every: str | int = "5 minutes",
+                by: Sequence[str] = KEYS) -> DataFrame:
+    """Per symbol, the least-squares line of the next bar's return on a bar's flow imbalance.
+
+    Takes :func:`order_flow_imbalance` and :func:`bar_returns`; pairs never span
+    sessions. The line is NULL if all imbalances are equal, ``r2`` also if all returns are.
+    """
+    width = F.expr(f"INTERVAL {duration_micros(every)} MICROSECOND")
+    before = returns.where(F.col("ret").isNotNull()).select(*by, (F.col("bar") - width).alias("bar"), F.col("ret").alias("y"))
+    pairs = imbalance.where(F.col("imbalance").isNotNull()).join(before, [*by, "bar"])
+    varied, answered = (F.min(c) < F.max(c) for c in ("imbalance", "y"))
+    return pairs.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.when(varied, F.regr_slope("y", "imbalance")).alias("slope"),
+        F.when(varied, F.regr_intercept("y", "imbalance")).alias("intercept"),
+        F.when(varied & answered, F.least(F.lit(1.0), F.regr_r2("y", "imbalance"))).alias("r2"))
+
+
+def execution_costs(trades: DataFrame, quotes: DataFrame, horizon: str | int = "5 minutes",
+                    by: Sequence[str] = KEYS) -> DataFrame:
+    """Volume-weighted effective spread per key, split into price impact and realized spread.
+
+    The effective spread compares a trade with the mid at its time, the realized one
+    with the mid ``horizon`` later, and the impact is how far the mid moved the
+    trade's way. Both mids come from one lookup on the tape: every trade is placed on
+    it twice, the second time ``horizon`` later.
+    """
+    shift = duration_micros(horizon)
+    key = [*by, "seq", "price", "volume"]
+    usable = trades.where("time is not null and price is not null and volume > 0")
+    twice = usable.unionByName(usable.withColumns({
+        "time": F.col("time") + F.expr(f"INTERVAL {shift} MICROSECOND"), "seq": -F.col("seq") - 1}))
+    seen = classify_trades(twice, quotes, carry_quotes=True, by=by)
+    later = F.col("seq") < 0
+    now = [F.when(~later, F.col(c)) for c in ("mid", "direction")]
+    # Copies of a trade share a key and have equal mids, so one value stands for all of them.
+    each = seen.withColumns({"_now": ~later, "_mid": now[0], "_side": now[1], "_later": F.when(later, F.col("mid")),
+                             "seq": F.when(later, -F.col("seq") - 1).otherwise(F.col("seq")),
+                             "time": F.when(later, F.col("time") - F.expr(f"INTERVAL {shift} MICROSECOND"))
+                             .otherwise(F.col("time"))}) \
+        .groupBy(*key, "time").agg(F.max("_mid").alias("mid"), F.max("_side").alias("side"),
+                                   F.max("_later").alias("later"), F.count_if("_now").alias("copies")) \
+        .where(F.col("mid") > 0)
+    sign = F.when(F.col("side") == "buy", 2.0).otherwise(-2.0) / F.col("mid")
+    weight = F.col("volume") * F.col("copies")
+
+    def mean(value):
+        return ratio(F.sum(sign * value * weight), F.sum(F.when(value.isNotNull(), weight)).cast("double"))
+
+    return each.groupBy(*by).agg(
+        mean(F.col("price") - F.col("mid")).alias("effective_spread"),
+        mean(F.col("price") - F.col("later")).alias("realized_spread"),
+        mean(F.col("later") - F.col("mid")).alias("price_impact"),
+        F.sum(weight).cast("long").alias("volume"), F.sum("copies").cast("long").alias("n_trades"))

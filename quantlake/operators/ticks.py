@@ -55,3 +55,27 @@ def load_ticks(raw: DataFrame, kind: str, session_date=None, symbol: str | None
             frame = frame.withColumn(c, F.lit(None).cast("string" if c == "cond" else "double"))
     frame = frame.select(*[F.col(c) for c in columns])
     return load_trade_ticks(frame) if kind == "trade" else load_quote_ticks(frame)
+
+
+def _is_missing(column: str):
+    return F.col(column).isNull() | F.isnan(F.col(column).cast("double"))
+
+
+def check_ticks(raw: DataFrame, kind: str) -> DataFrame:
+    """One row per distinct ``seq`` with parsed ``time``, ``n_copies`` dropped and a ``reason`` if unusable.
+
+    A trade needs a price and a volume above 0; a quote needs a price on either side
+    and must not be crossed. ``reason`` is NULL for clean rows.
+    """
+    parsed = load_trade_ticks(raw) if kind == "trade" else load_quote_ticks(raw)
+    rest = [c for c in parsed.columns if c != "seq"]
+    one = parsed.groupBy("seq").agg(F.min(F.struct(*rest)).alias("_row"), (F.count(F.lit(1)) - 1).alias("n_copies"))
+    rows = one.select("seq", "n_copies", "_row.*")
+    if kind == "trade":
+        reason = F.when(_is_missing("price") | (F.col("price") <= 0), "price").when(
+            _is_missing("volume") | (F.col("volume") <= 0), "volume")
+    else:
+        no_bid, no_ask = _is_missing("bid_price"), _is_missing("ask_price")
+        reason = F.when(no_bid & no_ask, "no price").when(
+            ~no_bid & ~no_ask & (F.col("bid_price") > F.col("ask_price")), "crossed")
+    return rows.select(*parsed.columns, "n_copies", F.when(F.col("time").isNull(), "time").otherwise(reason).alias("reason"))

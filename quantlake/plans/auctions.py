@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quantlake.operators import auctions as auc
 from quantlake.session import work_dir
 from quantlake.sources.schemas import AUCTIONED_TABLE, UPCOMING_TABLE
-from quantlake.sources.tables import read_auction_payloads, table_path
+from quantlake.sources.tables import read_auction_closes, read_auction_payloads, read_wi_quotes, table_path
 
 PARTITION = "version_date"
 
@@ -182,3 +182,19 @@ def upcoming_to_auctioned_match(spark: SparkSession, folder: str) -> DataFrame:
 def current_upcoming_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Pending auctions of the newest stored calendar snapshot."""
     return auc.current_upcoming_calendar(auc.stored_rows(payloads(spark, folder))[1])
+
+
+def auction_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each auction's stored record appeared, changed or vanished."""
+    return auc.record_history(auc.stored_rows(payloads(spark, folder))[0])
+
+
+def debt_outstanding(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly issuance, redemptions and outstanding amount per security type."""
+    return auc.debt_outstanding(auc.stored_rows(payloads(spark, folder))[0])
+
+
+def auction_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """High yield of each auction against the when-issued market at its close."""
+    return auc.auction_tail(latest_auction_results(spark, folder), read_auction_closes(spark, table_path(folder, "auction_closes")),
+                            read_wi_quotes(spark, table_path(folder, "wi_quotes")))

@@ -107,6 +107,11 @@ def roll_yield(spark: SparkSession, folder: str) -> DataFrame:
     return fut.roll_yield(fut.continuous_by_expiry(p), p)
 
 
+def rolling_futures_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and cumulative profit of holding and rolling each continuous series."""
+    return fut.rolling_pnl(both_methods(spark, folder), panel(spark, folder), contracts_table(spark, folder))
+
+
 def adjusted_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Daily returns of both continuous series kinds."""
     return fut.adjusted_returns(both_methods(spark, folder))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantlake.operators import bars, liquidity, microstructure, tape
+from quantlake.operators.ticks import check_ticks
 from quantlake.operators.ticks import load_quote_ticks as _parse_quotes
 from quantlake.operators.ticks import load_trade_ticks as _parse_trades
 from quantlake.session import work_dir
@@ -149,6 +151,16 @@ def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return microstructure.realized_volatility(bars.trade_bars(trades(spark, folder)))
 
 
+def flow_signal_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a bar's order-flow imbalance predicts the next bar's return, per symbol."""
+    return microstructure.flow_signal(order_flow_imbalance(spark, folder), bar_returns(spark, folder))
+
+
+def execution_cost_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What traders paid against the mid, split into price impact and realized spread."""
+    return microstructure.execution_costs(trades(spark, folder), quotes(spark, folder))
+
+
 def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate trade size percentiles per symbol."""
     return microstructure.approx_trade_size_quantiles(trades(spark, folder))
@@ -197,3 +209,29 @@ def tick_analytics_run(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "tick_analytics_run")
     return run_tick_analytics(spark, table_path(folder, "tick_trades"),
                               table_path(folder, "tick_quotes"), f"{out}/bars", f"{out}/flow")
+
+
+def run_clean_ticks(spark: SparkSession, trades_path: str, quotes_path: str, out: str) -> DataFrame:
+    """Write clean trades and quotes, and unusable rows with their reason, under ``out``.
+
+    Each table goes to ``trades`` or ``quotes`` and ``quarantine_trades`` or
+    ``quarantine_quotes``; a rerun replaces them. Returns row counts per kind, symbol
+    and session.
+    """
+    counts = []
+    for kind, raw in (("trade", read_trade_ticks(spark, trades_path)), ("quote", read_quote_ticks(spark, quotes_path))):
+        path = f"{out}/checked_{kind}s"
+        check_ticks(raw, kind).write.mode("overwrite").parquet(path)  # copies are found once for all readers
+        checked = spark.read.parquet(path)
+        checked.where("reason is null").drop("reason", "n_copies").write.mode("overwrite").parquet(f"{out}/{kind}s")
+        checked.where("reason is not null").drop("n_copies").write.mode("overwrite").parquet(f"{out}/quarantine_{kind}s")
+        counts.append(checked.groupBy(F.lit(kind).alias("kind"), "symbol", "session_date").agg(
+            F.sum(F.col("n_copies") + 1).alias("n_rows"), F.sum("n_copies").alias("n_copies"),
+            F.count("reason").alias("n_quarantined"), F.count_if(F.col("reason").isNull()).alias("n_clean")))
+    return counts[0].unionByName(counts[1])
+
+
+def clean_ticks_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleans both raw tick tables and returns what was kept, dropped and quarantined."""
+    return run_clean_ticks(spark, table_path(folder, "tick_trades"), table_path(folder, "tick_quotes"),
+                           work_dir(spark, "clean_ticks_run"))

@@ -56,6 +56,20 @@ AUCTION_PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+AUCTION_CLOSES = T.StructType([
+    T.StructField("cusip", T.StringType()),
+    T.StructField("issue_date", T.DateType()),
+    T.StructField("close_time", T.TimestampType()),
+])
+
+WI_QUOTES = T.StructType([
+    T.StructField("quote_id", T.LongType()),
+    T.StructField("cusip", T.StringType()),
+    T.StructField("issue_date", T.DateType()),
+    T.StructField("quote_time", T.TimestampType()),
+    T.StructField("wi_yield", T.DoubleType()),
+])
+
 # Stored results table: one row per auction record of a results response.
 AUCTIONED_TABLE = T.StructType([
     T.StructField("version", T.TimestampType()),

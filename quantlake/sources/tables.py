@@ -41,6 +41,14 @@ def read_auction_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.AUCTION_PAYLOADS).parquet(path)
 
 
+def read_auction_closes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.AUCTION_CLOSES).parquet(path)
+
+
+def read_wi_quotes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.WI_QUOTES).parquet(path)
+
+
 def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Raw response files landed as ``feed=<f>/requested_type=<t>/version=<yyyyMMddTHHmmss.ffffff>/<file>``.
 
