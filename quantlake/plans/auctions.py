@@ -9,8 +9,9 @@ run adds nothing.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from quantlake.operators import auctions as auc
 from quantlake.session import work_dir
@@ -18,6 +19,10 @@ from quantlake.sources.schemas import AUCTIONED_TABLE, UPCOMING_TABLE
 from quantlake.sources.tables import read_auction_closes, read_auction_payloads, read_wi_quotes, table_path
 
 PARTITION = "version_date"
+STORE_LOG = StructType([
+    StructField("version", TimestampType()), StructField("accepted", BooleanType()),
+    StructField("n_auctioned", LongType()), StructField("n_upcoming", LongType()),
+    StructField("total_auctioned", LongType()), StructField("total_upcoming", LongType())])
 
 
 def payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +106,27 @@ def build_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
             stored_or_empty(spark, f"{out}/upcoming", UPCOMING_TABLE))
 
 
+def run_auction_store(spark: SparkSession, payloads_path: str, store: str, log: str) -> DataFrame:
+    """Offer newly landed responses to a lasting store and log every run; returns the log.
+
+    Each run is judged on the responses it has. ``store`` receives the tables
+    ``auctioned`` and ``upcoming``, ``log`` one row per run with the rows it added and
+    the rows the tables then held. A run already in the log changes nothing.
+    """
+    logged = stored_or_empty(spark, log, STORE_LOG)
+    landed = read_auction_payloads(spark, payloads_path).join(logged.select("version"), "version", "left_anti")
+    append_auction_tables(spark, landed, f"{store}/auctioned", f"{store}/upcoming")
+    runs = auc.validation_gate(landed).select("version", "accepted")
+    in_order = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for name, schema in auc.STORED_SCHEMAS.items():
+        held = stored_or_empty(spark, f"{store}/{name}", schema).groupBy("version").agg(F.count(F.lit(1)).alias(f"n_{name}"))
+        before = held.join(logged, "version", "left_semi").agg(F.coalesce(F.sum(f"n_{name}"), F.lit(0)).alias("before"))
+        runs = (runs.join(held, "version", "left").fillna(0, [f"n_{name}"])
+                .withColumn(f"total_{name}", F.sum(f"n_{name}").over(in_order) + before.scalar()))
+    runs.select(*STORE_LOG.names).coalesce(1).write.mode("append").parquet(log)
+    return spark.read.schema(STORE_LOG).parquet(log)
+
+
 def parse_auctions(spark: SparkSession, folder: str) -> DataFrame:
     """One row per auction record of every JSON-array response."""
     return auc.parse_auctions(payloads(spark, folder))

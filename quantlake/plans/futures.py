@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantlake.operators import futures as fut
 from quantlake.session import checkpoint_root, work_dir
@@ -149,22 +150,34 @@ def checkpointed(spark: SparkSession, frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-def run_continuous_futures(spark: SparkSession, contracts_path: str, prices_path: str,
-                           out: str, n: int = 3) -> DataFrame:
-    """Builds both continuous series kinds for every product and writes them.
+def run_continuous_futures(spark: SparkSession, contracts_path: str, prices_path: str, out: str, n: int = 3,
+                           product: str | None = None, method: str | None = None, max_z: float | None = 1.5,
+                           fmt: str = "parquet") -> DataFrame:
+    """Builds ``n`` continuous series per product and writes them.
+
+    ``product`` and ``method`` (``expiry`` or ``activity``) narrow the run; by default
+    all products and both methods are built. ``max_z`` limits the nearest-expiry dates,
+    ``None`` keeps all. ``fmt`` is ``parquet`` or ``csv``; CSV files need only the columns
+    ``fut_code``, ``ts_code``, ``delist_date`` and ``ts_code``, ``trade_date``, ``close``, ``oi``.
 
     Output is partitioned by ``fut_code`` with dynamic partition overwrite:
     a roll rescales a product's whole history, so each run rebuilds and
     replaces every product it sees and leaves other products untouched.
-    Returns the stored rows.
+    Returns the rows built.
     """
-    p = checkpointed(spark, fut.contract_panel(read_fut_contracts(spark, contracts_path),
-                                               read_fut_prices(spark, prices_path)))
-    both = fut.with_method(fut.continuous_by_expiry(p, n), fut.continuous_by_activity(p, n))
-    (both.repartitionByRange("fut_code", "method", "series", "trade_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if method not in (None, "expiry", "activity"):
+        raise ValueError("method must be 'expiry' or 'activity'")
+    contracts = read_fut_contracts(spark, contracts_path, fmt)
+    if product is not None:
+        contracts = contracts.where(F.col("fut_code") == product)
+    p = checkpointed(spark, fut.contract_panel(contracts, read_fut_prices(spark, prices_path, fmt)))
+    both = fut.with_method(fut.continuous_by_expiry(p, n, max_z), fut.continuous_by_activity(p, n))
+    if method is not None:
+        both = both.where(F.col("method") == method)
+    codes = [r[0] for r in p.select("fut_code").distinct().collect()]
+    (both.hint("rebalance", "fut_code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("fut_code").parquet(out))
-    return spark.read.schema(both.schema).parquet(out).select(*both.columns)
+    return spark.read.schema(both.schema).parquet(out).select(*both.columns).where(F.col("fut_code").isin(codes))
 
 
 def continuous_futures_run(spark: SparkSession, folder: str) -> DataFrame:

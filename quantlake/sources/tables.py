@@ -8,16 +8,23 @@ are usually delivered in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantlake.sources import schemas
 
 
-def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
-    reader = spark.read.schema(schema)
+def _read(spark: SparkSession, path: str, schema, fmt: str, fill: bool = False) -> DataFrame:
+    """The declared columns of a table. CSV columns are found by name, in any order.
+
+    Declared columns that a CSV file lacks are left out, or NULL with ``fill``.
+    """
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("enforceSchema", False).csv(path)
+        frame = spark.read.option("header", True).csv(path)
+        return frame.select(*[
+            (F.col(f.name) if f.name in frame.columns else F.lit(None).cast("string")).try_cast(f.dataType).alias(f.name)
+            for f in schema if fill or f.name in frame.columns])
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -30,11 +37,11 @@ def read_quote_ticks(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 
 def read_fut_contracts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _read(spark, path, schemas.FUT_CONTRACTS, fmt)
+    return _read(spark, path, schemas.FUT_CONTRACTS, fmt, fill=True)
 
 
 def read_fut_prices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _read(spark, path, schemas.FUT_PRICES, fmt)
+    return _read(spark, path, schemas.FUT_PRICES, fmt, fill=True)
 
 
 def read_auction_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -55,8 +62,6 @@ def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     Each file is one response body, read whole; the folder names give the
     payload key. The result has the columns of ``auction_payloads``.
     """
-    from pyspark.sql import functions as F
-
     text = spark.read.option("recursiveFileLookup", False).text(folder, wholetext=True)
     return text.select(
         F.col("feed").cast("string").alias("feed"),
@@ -66,10 +71,11 @@ def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_responses(payloads: DataFrame, folder: str) -> None:
-    """Writes each payload body as its own text file in the landing layout above."""
-    from pyspark.sql import functions as F
+    """Writes each payload body as its own text file in the landing layout above.
 
-    (payloads.select("feed", "requested_type",
+    A payload that was landed twice is written once: two bodies in a file would not be JSON.
+    """
+    (payloads.dropDuplicates(["feed", "requested_type", "version"]).select("feed", "requested_type",
                      F.date_format("version", "yyyyMMdd'T'HHmmss.SSSSSS").alias("version"), "body")
      .repartition("feed", "requested_type", "version")
      .write.mode("append").partitionBy("feed", "requested_type", "version").text(folder))
