@@ -20,7 +20,8 @@ Q = 10
 EDITS = 0.05
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
-CHUNK = 1 << 21
+#: Characters searched at a time.
+CHUNK = 1 << 18
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -47,6 +48,7 @@ class Benchmark:
         sizes = np.array([len(p) for _, p in self.items], np.int64)
         self.bound = np.maximum(1, sizes + 1 - Q - self.edits * Q)
         self.width = 2 * int(self.edits.max(initial=0)) + 2
+        self.longest = int(sizes.max(initial=0)) + 2 * self.width
         grams = [_qgrams(p) for _, p in self.items]
         every = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(every, kind="stable")
@@ -76,9 +78,8 @@ class Benchmark:
         if not text or not self.items or len(text) < Q:
             return []
         found: dict[tuple[int, int], tuple] = {}
-        longest = max(len(p) for _, p in self.items) + 2 * self.width
         for offset in range(0, len(text), CHUNK):
-            points = _code_points(text[offset:offset + CHUNK + longest])
+            points = _code_points(text[offset:offset + CHUNK + self.longest])
             for item, diagonal in self._bands(points):
                 name, wanted = self.items[item]
                 hit = align(wanted, points, diagonal, self.width, int(self.edits[item]))

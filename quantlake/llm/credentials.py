@@ -32,6 +32,8 @@ RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+#: Appending copies an array, so findings are collected in runs of this many matches.
+RUN = 500
 FINDING = "struct<start:int,rule:int,end:int>"
 
 
@@ -63,7 +65,22 @@ def _spans(content: Column, number: int, rule: Rule) -> Column:
         found = F.when(long_enough, F.array_append(done["found"], finding)).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    def run(parts: Column, first: Column) -> Column:
+        """Findings of ``RUN`` parts, counted from the start of the run."""
+        return F.aggregate(F.slice(parts, first, RUN), F.struct(F.lit(0).alias("at"), none.alias("found")), step)
+
+    def follow(done: Column, run: Column) -> Column:
+        moved = F.transform(run["found"], lambda f: F.struct((f["start"] + done["at"]).alias("start"), f["rule"].alias("rule"),
+                                                             (f["end"] + done["at"]).alias("end")))
+        return F.struct((done["at"] + run["at"]).alias("at"), F.array_append(done["found"], moved).alias("found"))
+
+    def all_runs(parts: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(RUN)), lambda first: run(parts, first))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{FINDING}>>").alias("found"))
+        return F.aggregate(runs, start, follow, lambda done: F.flatten(done["found"]))
+
+    # The one-element array gives the parts a name, so that they are matched once for all runs.
+    found = F.get(F.transform(F.array(parts), all_runs), 0)
     return F.when(content.rlike(rule.pattern), found).otherwise(none)
 
 
