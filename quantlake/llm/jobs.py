@@ -81,8 +81,10 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document, none above 8 MiB of text."""
-    return sharding.assign_shards(_table(spark, folder, "documents").select(
-        "doc_id", "text")).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "shard", "shard_bytes")
+    # Sizes are taken first, so that the texts themselves need not be moved.
+    sized = _table(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return sharding.assign_shards(sized).select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
