@@ -195,11 +195,11 @@ def run_tick_analytics(spark: SparkSession, trades_path: str, quotes_path: str,
 def write_by_session(frame: DataFrame, out: str) -> None:
     """Writes a table partitioned by ``session_date``, replacing only the sessions it holds.
 
-    The (already aggregated) rows are range-partitioned by session, symbol and
-    bar first, so each task covers a contiguous run of sessions and writes few
-    files instead of one file per session per task.
+    The (already aggregated) rows are brought together by session first, so a
+    session gets few files instead of one per task; Spark splits sessions that
+    would be too large for one task.
     """
-    (frame.repartitionByRange("session_date", "symbol", "bar")
+    (frame.hint("rebalance", "session_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("session_date").parquet(out))
 
