@@ -6,19 +6,19 @@ changes). Taken liquidity is the traded volume of classified buy and sell
 trades at the price; ``unknown`` trades count on neither side.
 
 The flow table, the union of the two on ``(symbol, session, bar, price)``
-with missing measures 0, is one conditional aggregate over the quote sides
-and the classified trades instead of three outer joins.
+with missing measures 0, is one conditional aggregate over the
+classified tape, which holds both quotes and trades, instead of three outer joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlake.operators.bars import with_bar
-from quantlake.operators.tape import DEFAULT_SLICE, classify_trades
+from quantlake.operators.tape import DEFAULT_SLICE, classified_tape
 
 KEYS = ("symbol", "session_date")
 ADD_COLUMNS = ["add_bid_size", "add_ask_size"]
@@ -74,13 +74,19 @@ def liquidity_flow(trades: DataFrame, quotes: DataFrame, same_time_quote: bool =
     and a price traded only by ``unknown`` trades has no row.
     ``collapse_copies`` is passed to the trade classification.
     """
-    classified = classify_trades(trades, quotes, same_time_quote, carry_quotes, every, by,
-                                 slice_every, collapse_copies)
-    added = quote_sides(quotes, every, by).select(
-        *by, "bar", "price", *ADD_COLUMNS,
-        *[F.lit(None).cast("long").alias(c) for c in TAKE_COLUMNS])
-    taken = taken_sides(classified, by).select(
-        *by, "bar", "price", *[F.lit(None).cast("long").alias(c) for c in ADD_COLUMNS],
-        *TAKE_COLUMNS)
-    return (added.unionByName(taken)
+    tape = classified_tape(trades, quotes, same_time_quote, carry_quotes, every, by, slice_every, collapse_copies)
+
+    def level(price: str, **size) -> Column:
+        """One price with its size in one of the four columns."""
+        return F.struct(F.col(price).alias("price"), *[
+            size.get(c, F.lit(None)).cast("long").alias(c) for c in ADD_COLUMNS + TAKE_COLUMNS])
+
+    volume, direction = F.col("volume"), F.col("direction")
+    shown = F.array(level("bid_price", add_bid_size=F.col("bid_size")), level("ask_price", add_ask_size=F.col("ask_size")))
+    traded = F.array(level("price", take_buy_size=F.when(direction == "buy", volume),
+                           take_sell_size=F.when(direction == "sell", volume)))
+    levels = (F.when(F.col("type") == "quote", shown)
+              .when(direction.isin("buy", "sell"), traded))
+    return (tape.where(F.col("time").isNotNull()).select(*by, "bar", F.inline(levels))
+            .where(F.col("price").isNotNull())
             .groupBy(*by, "bar", "price").agg(*_sum_zero(ADD_COLUMNS + TAKE_COLUMNS)))

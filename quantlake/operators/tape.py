@@ -124,18 +124,13 @@ def merge_tape(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = KEYS,
                       "bid_price", "bid_size", "ask_price", "ask_size")
 
 
-def classify_trades(trades: DataFrame, quotes: DataFrame, same_time_quote: bool = True,
+def classified_tape(trades: DataFrame, quotes: DataFrame, same_time_quote: bool = True,
                     carry_quotes: bool = False, every: str | int = "5 minutes",
                     by: Sequence[str] = KEYS, slice_every: str | int = DEFAULT_SLICE,
                     collapse_copies: bool = False) -> DataFrame:
-    """Each trade with the prevailing bid, ask and mid, and its direction.
+    """The whole tape with ``bar``, prevailing ``bid``, ``ask`` and ``mid``, and ``direction``.
 
-    ``bid`` and ``ask`` are, independently, the last non-NULL quote prices
-    before the trade on the tape. By default the lookup restarts at every
-    bucket, so trades before a bucket's first quote are ``unknown``;
-    ``carry_quotes=True`` carries quotes across buckets within the session.
-    A trade priced below the mid is a ``sell``, at or above it a ``buy``, and
-    without a mid or a price ``unknown``.
+    See :func:`classify_trades`; quote rows are kept, with a meaningless direction.
     """
     width = duration_micros(every)
     bar = bucket_end(F.col("time"), F.col("session_date"), width)
@@ -144,15 +139,29 @@ def classify_trades(trades: DataFrame, quotes: DataFrame, same_time_quote: bool
     seen = look_back(tape, {"bid": F.col("bid_price"), "ask": F.col("ask_price")}, by,
                      reset=None if carry_quotes else "bar", slice_every=slice_every,
                      reset_every=None if carry_quotes else every, collapse_copies=collapse_copies)
-    mid = (F.col("bid") + F.col("ask")) / F.lit(2.0)
     price = F.col("price")
     direction = (F.when(price < F.col("mid"), "sell")
                  .when(price >= F.col("mid"), "buy")
                  .otherwise("unknown"))
-    return (seen.where(F.col("type") == "trade")
-            .withColumn("mid", mid)
-            .select(*by, "time", "seq", "price", "volume", "bar", "bid", "ask", "mid",
-                    direction.alias("direction")))
+    return seen.withColumn("mid", (F.col("bid") + F.col("ask")) / F.lit(2.0)).withColumn("direction", direction)
+
+
+def classify_trades(trades: DataFrame, quotes: DataFrame, same_time_quote: bool = True,
+                    carry_quotes: bool = False, every: str | int = "5 minutes",
+                    by: Sequence[str] = KEYS, slice_every: str | int = DEFAULT_SLICE,
+                    collapse_copies: bool = False) -> DataFrame:
+    """Each trade with the prevailing bid, ask and mid, and its direction.
+
+    ``bid`` and ``ask`` are, independently, the last non-NULL quote prices
+    before the trade on the tape. By default the lookup restarts at every
+    bucket, so trades before a bucket's first quote are ``unknown``;
+    ``carry_quotes=True`` carries quotes across buckets within the session.
+    A trade priced below the mid is a ``sell``, at or above it a ``buy``, and
+    without a mid or a price ``unknown``.
+    """
+    tape = classified_tape(trades, quotes, same_time_quote, carry_quotes, every, by, slice_every, collapse_copies)
+    return tape.where(F.col("type") == "trade").select(
+        *by, "time", "seq", "price", "volume", "bar", "bid", "ask", "mid", "direction")
 
 
 def trade_quote_asof(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = KEYS,
