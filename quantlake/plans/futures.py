@@ -163,7 +163,7 @@ def run_continuous_futures(spark: SparkSession, contracts_path: str, prices_path
     Output is partitioned by ``fut_code`` with dynamic partition overwrite:
     a roll rescales a product's whole history, so each run rebuilds and
     replaces every product it sees and leaves other products untouched.
-    Returns the rows built.
+    Returns the stored rows, those of ``product`` if one is given.
     """
     if method not in (None, "expiry", "activity"):
         raise ValueError("method must be 'expiry' or 'activity'")
@@ -174,10 +174,10 @@ def run_continuous_futures(spark: SparkSession, contracts_path: str, prices_path
     both = fut.with_method(fut.continuous_by_expiry(p, n, max_z), fut.continuous_by_activity(p, n))
     if method is not None:
         both = both.where(F.col("method") == method)
-    codes = [r[0] for r in p.select("fut_code").distinct().collect()]
     (both.hint("rebalance", "fut_code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("fut_code").parquet(out))
-    return spark.read.schema(both.schema).parquet(out).select(*both.columns).where(F.col("fut_code").isin(codes))
+    stored = spark.read.schema(both.schema).parquet(out).select(*both.columns)
+    return stored if product is None else stored.where(F.col("fut_code") == product)
 
 
 def continuous_futures_run(spark: SparkSession, folder: str) -> DataFrame:
