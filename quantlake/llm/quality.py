@@ -1,7 +1,6 @@
 """Quality selection by importance resampling.
 
-Two generative models of hashed n-grams, one of the target text and one of the raw
-corpus, give each document the weight p_target / p_raw. Documents are then drawn
+Two generative models of n-grams, one of the target text and one of the raw corpus, give each document the weight p_target / p_raw. Documents are then drawn
 without replacement in proportion to their weights: Gumbel noise is added to the log
 weights and the largest keys stay.
 
@@ -17,22 +16,27 @@ avoids pulls a document down, however long the document is.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from operator import eq
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlake.llm.corpus import keep
 
-#: Buckets of each of the two hash tables, as a power of two.
-BITS = 18
+#: Leading hash bits that all n-grams of a word share, and how many n-grams are sent to a scoring task at a time.
+SHARED_BITS = 12
+PART_GRAMS = 1 << 22
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 PREFIXES = (6, 8)
 REPEATS = "\0repeats"
+#: Up to so many target ids are sent to every executor; with more, the texts are moved to their ids.
+SENT_IDS = 2_000_000
 #: Pseudo-count of the target model at the corpus rate.
 PRIOR = 0.5
 #: An n-gram counts if its deviation is this many standard deviations, and this much in log terms.
@@ -50,11 +54,12 @@ def _distinct(text: str) -> set[str]:
     return {*tokens, REPEATS} if again > len(tokens) / 4 else set(tokens)
 
 
-def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the word of each distinct word per text, and the buckets of each word.
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the word of each distinct word per text, and the n-grams of each word as 64-bit hashes.
 
-    A word has a row for itself and for each prefix, with its buckets in both tables;
-    words shorter than a prefix have their own buckets there.
+    A word has a row for itself and for each prefix; words shorter than a prefix stand
+    there themselves. The leading bits come from the shortest prefix, so that all
+    n-grams of a word are in the same part of a model.
     """
     words = [_distinct(t) for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
@@ -62,25 +67,24 @@ def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grams = [distinct, *(np.array([w[:n] + "-" if len(w) >= n else w for w in distinct], object) for n in PREFIXES)]
     hashes = np.stack([pd.util.hash_array(g, categorize=False) for g in grams]) if len(distinct) \
         else np.empty((len(grams), 0), np.uint64)
-    tables = [hashes >> np.uint64(64 - BITS), (hashes & np.uint64((1 << BITS) - 1)) + np.uint64(1 << BITS)]
-    return owner, codes, np.stack(tables).astype(np.int64)
+    own = np.uint64((1 << 64 - SHARED_BITS) - 1)
+    return owner, codes, (hashes & own | hashes[1] & ~own).view(np.int64)
 
 
-def _count(texts: list[str]) -> np.ndarray:
-    """Texts that hold each n-gram, by bucket."""
-    _, codes, buckets = _buckets(texts)
-    times = np.bincount(codes, minlength=buckets.shape[2])
-    return np.bincount(buckets.ravel(), np.broadcast_to(times, buckets.shape).ravel(), 2 << BITS).astype(np.int64)
+def _count(texts: list[str], chosen: np.ndarray) -> pd.DataFrame:
+    """Texts, and chosen texts, that hold each n-gram."""
+    owner, codes, grams = _grams(texts)
+    raw, target = (np.bincount(c, minlength=grams.shape[1]) for c in (codes, codes[chosen[owner]]))
+    new = np.stack([np.full(grams.shape[1], True), *(grams[1:] != grams[0])])
+    return pd.DataFrame({"gram": grams[new], "raw": np.broadcast_to(raw, grams.shape)[new],
+                         "target": np.broadcast_to(target, grams.shape)[new]})
 
 
-def _score(texts: list[str], weights: np.ndarray) -> np.ndarray:
-    """Log weight of each text: the sum over its distinct words.
-
-    Of a word's n-grams the most telling one counts. Of the two tables the milder
-    weight counts, so that sharing one bucket with a bad word does no harm.
-    """
-    owner, codes, buckets = _buckets(texts)
-    return np.bincount(owner, weights[buckets].max(axis=0).min(axis=0)[codes], len(texts))
+def _score(texts: list[str], known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log weight of each text: the sum over its distinct words. Of a word's n-grams the most telling one counts."""
+    owner, codes, grams = _grams(texts)
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return np.bincount(owner, np.where(known[at] == grams, weights[at], 0).min(axis=0)[codes], len(texts))
 
 
 def _pieces(texts: pd.Series) -> Iterator[list[str]]:
@@ -96,53 +100,67 @@ def _pieces(texts: pd.Series) -> Iterator[list[str]]:
         yield run
 
 
-def fit_weights(documents: DataFrame, target_ids: DataFrame, max_target: int = 200_000) -> np.ndarray:
-    """Log weight of every n-gram bucket.
+def fit_weights(documents: DataFrame, target_ids: DataFrame) -> list[Broadcast]:
+    """The n-grams that target text avoids, sorted, with their log weights, in parts of about ``PART_GRAMS``.
 
-    The raw model counts all documents. The target model counts those whose ``doc_id``
-    is in ``target_ids``, at most ``max_target`` of them in hash order, so that the ids
-    can be sent to every executor.
+    The raw model counts all documents, the target model those whose ``doc_id`` is in
+    ``target_ids``.
     """
-    chosen = target_ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id") \
-        .limit(max_target).withColumn("chosen", F.lit(True))
-    marked = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left") \
+    chosen = target_ids.select("doc_id").dropna().distinct().withColumn("chosen", F.lit(True))
+    marked = documents.select("doc_id", "text") \
+        .join(F.broadcast(chosen) if chosen.count() <= SENT_IDS else chosen, "doc_id", "left") \
         .select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, 2 << BITS), np.int64)
         for batch in batches:
-            for row, texts in enumerate((batch["text"], batch["text"][batch["chosen"]])):
-                for piece in _pieces(texts):
-                    counts[row] += _count(piece)
-        bucket = np.flatnonzero(counts[0])
-        yield pd.DataFrame({"bucket": bucket, "raw": counts[0, bucket], "target": counts[1, bucket]})
-
-    # One row per bucket comes back, whatever the size of the corpus.
-    table = marked.mapInPandas(count, "bucket long, raw long, target long") \
-        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    weights = np.zeros(2 << BITS)
-    if table["target"].sum():
-        weights[table["bucket"]] = _log_weights(table["raw"].to_numpy(float), table["target"].to_numpy(float))
-    return weights
-
-
-def _log_weights(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log of p_target / p_raw, relative to its usual value in target text; 0 where chance explains it."""
-    expected = raw * target.sum() / raw.sum()
-    order = np.argsort(ratio := target / expected)
-    usual = ratio[order][np.searchsorted(np.cumsum(target[order]), target.sum() / 2)]
-    expected = expected * usual
-    weight = np.log((target + PRIOR) / (expected + PRIOR))
-    clear = (np.abs(target - expected) > SIGNIFICANT * np.sqrt(expected)) & (np.abs(weight) > LEAST)
-    return np.where(clear, np.minimum(weight, 0), 0)
-
-
-def log_weight(weights: np.ndarray, text: Column) -> Column:
-    """Log importance weight of a text under the fitted models; 0 for NULL or empty."""
+            at, flags = 0, batch["chosen"].to_numpy(bool)
+            for piece in _pieces(batch["text"]):
+                yield _count(piece, flags[at:at + len(piece)])
+                at += len(piece)
+
+    # An n-gram is expected in at most as many target texts as texts, so rarer ones can never be clear.
+    counts = keep(marked.mapInPandas(count, "gram long, raw long, target long").groupBy("gram")
+                  .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).where(F.col("raw") > SIGNIFICANT**2))
+    clear = _log_weights(counts)
+    parts = math.ceil(clear.count() / PART_GRAMS)
+    return [_send(clear.where(F.shiftrightunsigned("gram", 64 - SHARED_BITS) % parts == part)) for part in range(parts)]
+
+
+def _log_weights(counts: DataFrame) -> DataFrame:
+    """Log of p_target / p_raw, relative to its usual value in target text, where it is low and not by chance."""
+    ratios = counts.where("target > 0").groupBy(F.round(F.log(F.col("target") / F.col("raw")), 3).alias("ratio")) \
+        .agg(F.sum("target").alias("target")).toPandas().sort_values("ratio")
+    half = np.searchsorted(ratios["target"].cumsum(), ratios["target"].sum() / 2)
+    usual = math.exp(ratios["ratio"].iloc[half]) if len(ratios) else 0.0
+    expected = F.col("raw") * usual
+    weight = F.log((F.col("target") + PRIOR) / (expected + PRIOR))
+    return counts.where((expected - F.col("target") > SIGNIFICANT * F.sqrt(expected)) & (weight < -LEAST)) \
+        .select("gram", weight.alias("weight"))
+
+
+def _send(part: DataFrame) -> Broadcast:
+    table = part.toArrow().sort_by("gram")
+    return part.sparkSession.sparkContext.broadcast((table["gram"].to_numpy(), table["weight"].to_numpy()))
+
+
+def _weigh(documents: DataFrame, model: list[Broadcast]) -> DataFrame:
+    """The documents with ``_weight``, their log importance weight; 0 for NULL or empty texts.
+
+    Each further part of the model is one more pass, so that a task holds one part at a time.
+    """
+    weighed = documents.withColumn("_weight", F.lit(0.0))
+    for number, part in enumerate(model):
+        weighed = (keep(weighed) if number else weighed).withColumn(
+            "_weight", F.col("_weight") + log_weight(part, F.col("text")))
+    return weighed
+
+
+def log_weight(part: Broadcast, text: Column) -> Column:
+    """What one part of a model adds to the log importance weight of a text."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(np.concatenate([np.empty(0), *(_score(piece, weights) for piece in _pieces(texts))]))
+            yield pd.Series(np.concatenate([np.empty(0), *(_score(piece, *part.value) for piece in _pieces(texts))]))
 
     return score(text)
 
@@ -174,27 +192,27 @@ def _kth_largest(keys: DataFrame, k: int, few: int = 10_000) -> float:
         above = keys.where(F.col("key") > high).count()
 
 
-def resample(documents: DataFrame, target_ids: DataFrame, k: int | None = None, seed: int = 17,
-             max_target: int = 200_000) -> tuple[DataFrame, np.ndarray, float]:
+def resample(documents: DataFrame, target_ids: DataFrame, k: int | None = None,
+             seed: int = 17) -> tuple[DataFrame, list[Broadcast], float]:
     """Draw ``k`` documents by importance weight, raised to 1 / ``TEMPERATURE``.
 
-    Returns the drawn ``doc_id`` with ``log_weight`` and ``key``, the fitted weights and
+    Returns the drawn ``doc_id`` with ``log_weight`` and ``key``, the fitted model and
     the smallest key drawn. By default ``k`` is the number of documents that the corpus
     holds of the target kind: the sum of all weights, each at most 1. Documents with
     equal keys (repeated rows) are drawn together. NULL and empty texts have log
     weight 0. Without any target document all weights are equal and all are drawn.
     """
-    weights = fit_weights(documents, target_ids, max_target)
-    scored = keep(documents.select("doc_id", log_weight(weights, F.col("text")).alias("log_weight"))
+    model = fit_weights(documents, target_ids)
+    scored = keep(_weigh(documents.select("doc_id", "text"), model).select("doc_id", F.col("_weight").alias("log_weight"))
                   .withColumn("key", F.col("log_weight") + _noise(seed)))
     if k is None:
         k = round(scored.agg(F.sum(F.exp(F.least("log_weight", F.lit(0.0))))).first()[0] or 0)
     least = _kth_largest(scored, k) if k else float("inf")
-    return scored.where(F.col("key") >= least), weights, least
+    return scored.where(F.col("key") >= least), model, least
 
 
-def select_documents(documents: DataFrame, target_ids: DataFrame, k: int | None = None, seed: int = 17,
-                     max_target: int = 200_000) -> DataFrame:
+def select_documents(documents: DataFrame, target_ids: DataFrame, k: int | None = None,
+                     seed: int = 17) -> DataFrame:
     """The drawn documents with all their columns. Decides as ``resample`` does, without moving the texts."""
-    _, weights, least = resample(documents, target_ids, k, seed, max_target)
-    return documents.where(log_weight(weights, F.col("text")) + _noise(seed) >= least)
+    _, model, least = resample(documents, target_ids, k, seed)
+    return _weigh(documents, model).where(F.col("_weight") + _noise(seed) >= least).drop("_weight")

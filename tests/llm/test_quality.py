@@ -36,6 +36,27 @@ def test_documents_unlike_the_target_are_left_out(spark):
     assert same.columns == docs.columns and {r.doc_id for r in same.collect()} == kept
 
 
+def test_a_rare_bad_word_stands_out_among_many_other_rare_words(spark):
+    """Made-up texts of 1,500 words each that no other text has; every fortieth also has a bad one."""
+    docs = spark.range(2000, numPartitions=4).selectExpr("id as doc_id", """concat_ws(' ', if(id % 40 = 0, 'gronk', 'fine'),
+        transform(sequence(1, 1500), j -> hex(xxhash64(id, j)))) as text""")
+    target = spark.range(2000).where("id % 2 = 1 or id % 8 = 2").selectExpr("id as doc_id")
+    kept = {r.doc_id for r in quality.resample(docs, target)[0].collect()}
+    assert sum(i % 40 == 0 for i in kept) < 5 and len(kept) > 1900
+
+
+def test_a_model_in_several_parts_weighs_the_same(spark, monkeypatch):
+    rows, bad = labelled(900)
+    docs = spark.createDataFrame(rows, SCHEMA)
+    target = spark.createDataFrame([(i,) for i in range(0, 900, 2) if i not in bad], "doc_id long")
+    whole = quality.resample(docs, target)
+    monkeypatch.setattr(quality, "PART_GRAMS", 2)
+    parted = quality.resample(docs, target)
+    assert len(whole[1]) == 1 < len(parted[1])
+    weights = [{r.doc_id: round(r.log_weight, 9) for r in run[0].collect()} for run in (whole, parted)]
+    assert weights[0] == weights[1]
+
+
 def test_draw_size_and_missing_labels(spark):
     rows, _ = labelled(300)
     docs = spark.createDataFrame(rows, SCHEMA)
