@@ -33,18 +33,35 @@ def _split(cells: DataFrame, low: int, high: int, max_bytes: int) -> DataFrame:
             .groupBy("cell").agg(F.min(F.struct("depth", "prefix", "shard_bytes")).alias("shard")))
 
 
+def _part_copies(rows: DataFrame, sizes: DataFrame, max_bytes: int) -> DataFrame | None:
+    """The rows with a hash of its own for each copy where equal hashes exceed the limit together; None if none do."""
+    heavy = keep(sizes.groupBy("_hash").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("copies"))
+                 .where((F.col("bytes") > max_bytes) & (F.col("copies") > 1)).select("_hash"))
+    if heavy.isEmpty():
+        return None
+    # Kept, as a copy's number may change when it is computed again.
+    copies = keep(rows.join(heavy, "_hash", "left_semi")
+                  .withColumn("_hash", F.xxhash64("_hash", F.monotonically_increasing_id())))
+    return rows.join(heavy, "_hash", "left_anti").unionByName(copies)
+
+
 def assign_shards(documents: DataFrame, max_bytes: int = 8 << 20) -> DataFrame:
     """The documents with ``shard``, its leading hash bits as text, and ``shard_bytes``.
 
     ``documents`` needs ``doc_id`` and ``text``; columns already named ``shard`` or
     ``shard_bytes`` are replaced. A size is the text's UTF-8 length, 0 for NULL. All
-    rows stay. Every shard is within ``max_bytes``, except where a single document, or
-    rows equal in ``doc_id`` and ``text``, exceed it: no further bit can part those,
-    and they share a shard with nothing else that another bit can part from them.
-    A corpus that fits has one shard, the empty prefix.
+    rows stay. Every shard is within ``max_bytes``, except where a single document
+    exceeds it, which then has a shard to itself. Rows equal in ``doc_id`` and ``text``
+    share a shard unless they exceed the limit together; which of them goes where then
+    depends on how the table is partitioned. A corpus that fits has one shard, the
+    empty prefix.
     """
     rows = documents.drop("shard", "shard_bytes").withColumn("_hash", F.xxhash64("doc_id", "text"))
-    sizes = keep(rows.select("_hash", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")))
+    measured = ["_hash", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")]
+    sizes = keep(rows.select(*measured))
+    parted = _part_copies(rows, sizes, max_bytes)
+    if parted is not None:
+        rows, sizes = parted, keep(parted.select(*measured))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     low, high = 0, min(63, max(0, math.ceil(math.log2(max(1, total / max_bytes)))) + SPARE_BITS)
     shard = F.lit(None).cast("struct<depth:int,prefix:bigint,shard_bytes:bigint>")

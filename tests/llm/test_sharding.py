@@ -31,5 +31,17 @@ def test_only_oversized_buckets_split(spark, limit):
     assert limit < 10**9 or {r.shard for r in rows} == {""}
 
 
+def test_copies_of_a_row_are_parted_if_they_exceed_the_limit_together(spark):
+    rows = [*documents(50), *[(900, "many copies " * 50, "en", "s", 600)] * 40, *[(901, "x" * 9_000, "en", "s", 9_000)] * 3]
+    found = sharding.assign_shards(spark.createDataFrame(rows, SCHEMA).repartition(3), 5_000).collect()
+    assert sorted(str(r[:5]) for r in found) == sorted(map(str, rows))
+    size, count = defaultdict(int), defaultdict(int)
+    for r in found:
+        size[r.shard] += len((r.text or "").encode())
+        count[r.shard] += bool(r.text)
+    assert all(r.shard_bytes == size[r.shard] for r in found)
+    assert all(size[s] <= 5_000 or count[s] == 1 for s in size)
+
+
 def test_empty_table(spark):
     assert sharding.assign_shards(spark.createDataFrame([], SCHEMA)).count() == 0
