@@ -4,6 +4,9 @@ By the q-gram lemma a text region within k edits of an item of m characters shar
 least m + 1 - q - k q character q-grams with it, and these lie on diagonals at most k
 apart. Shared q-grams are therefore counted in overlapping bands of diagonals; bands
 that reach the bound are verified by alignment inside the band.
+
+Items of fewer than 2 ``Q`` characters have no edit budget. They are looked up as they
+are wherever words begin and end, so that a short item is not found inside a longer word.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 #: Characters searched at a time.
 CHUNK = 1 << 18
+#: Scripts that put no spaces between words: there any character may begin or end an item.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -39,11 +44,33 @@ def _qgrams(points: np.ndarray) -> np.ndarray:
     return grams * BASE
 
 
+def _hash_at(points: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` characters from each start on."""
+    found = np.zeros(len(starts), np.uint64)
+    for i in range(size):
+        found = found * BASE + points[starts + i]
+    return found
+
+
+def _word_edges(points: np.ndarray) -> np.ndarray:
+    """For each position, and the end, whether it is not inside a word."""
+    word = np.char.isalnum(points.astype(np.uint32).view("U1")) | (points == ord("_"))
+    for first, last in UNSPACED:
+        word &= (points < first) | (points > last)
+    return np.concatenate([[True], ~(word[1:] & word[:-1]), [True]])
+
+
 class Benchmark:
-    """Finds the given items in texts. Items of fewer than 2 ``Q`` characters are too short to tell and are left out."""
+    """Finds the given items in texts; blank ones are in none."""
 
     def __init__(self, items: list[tuple]) -> None:
         self.items = [(i, _code_points(t)) for i, t in items if t and len(t) >= 2 * Q]
+        self.short: dict[int, dict[bytes, list]] = {}
+        for i, t in items:
+            if t and len(t) < 2 * Q and (points := _code_points(t.strip())).size:
+                self.short.setdefault(len(points), {}).setdefault(points.tobytes(), []).append(i)
+        self.short_hashes = {size: np.concatenate([_hash_at(np.frombuffer(p, np.uint32), np.array([0]), size) for p in same])
+                             for size, same in self.short.items()}
         self.edits = np.array([int(EDITS * len(p)) for _, p in self.items], np.int64)
         sizes = np.array([len(p) for _, p in self.items], np.int64)
         self.bound = np.maximum(1, sizes + 1 - Q - self.edits * Q)
@@ -73,9 +100,29 @@ class Benchmark:
         enough = shared >= self.bound[found[0]]
         return [(int(i), int(b) * step - (1 << 40)) for i, b in found[:, enough].T]
 
+    def _find_short(self, text: str) -> Iterator[tuple]:
+        """Short items, from one word edge to another."""
+        for offset in range(0, len(text) if self.short else 0, CHUNK):
+            before = min(offset, 1)  # tells whether the first position is inside a word
+            points = _code_points(text[offset - before:offset + CHUNK + 2 * Q])
+            edge = _word_edges(points)
+            starts = np.flatnonzero(edge[:before + CHUNK])
+            starts = starts[starts >= before]
+            for size, same in self.short.items():
+                fit = starts[starts + size <= len(points)]
+                fit = fit[edge[fit + size]]
+                for start in fit[np.isin(_hash_at(points, fit, size), self.short_hashes[size])].tolist():
+                    for name in same.get(points[start:start + size].tobytes(), []):
+                        yield name, start + offset - before, start + offset - before + size, 0
+
     def find(self, text: str | None) -> list[tuple]:
         """(item id, start, end, edits) of every region within the edit budget, in text order."""
-        if not text or not self.items or len(text) < Q:
+        if not text:
+            return []
+        return sorted([*self._find_short(text), *self._find_long(text)], key=lambda h: (h[1], h[2]))
+
+    def _find_long(self, text: str) -> list[tuple]:
+        if not self.items or len(text) < Q:
             return []
         found: dict[tuple[int, int], tuple] = {}
         for offset in range(0, len(text), CHUNK):
@@ -94,7 +141,7 @@ class Benchmark:
                 best[-1] = min(best[-1], hit, key=lambda h: h[3])
             else:
                 best.append(hit)
-        return sorted(best, key=lambda h: (h[1], h[2]))
+        return best
 
 
 def align(item: np.ndarray, points: np.ndarray, diagonal: int, width: int, budget: int) -> tuple | None:
@@ -137,7 +184,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, block_chars: int = 4
     """Regions of documents that match a benchmark item: ``doc_id``, ``item_id``, ``start``, ``end``, ``edits``.
 
     Positions are code points of the whole text, end exclusive. Up to ``EDITS`` of an
-    item's characters may differ, and A-Z match a-z. Each document row is searched
+    item's characters may differ, and A-Z match a-z. Items too short for an edit are
+    found as whole words. Each document row is searched
     for itself, so repeated rows give repeated results; NULL and empty texts give none.
     A larger benchmark is searched in several parts of ``block_chars``, one pass each.
     """

@@ -54,6 +54,19 @@ def test_positions_ends_and_several_hits():
     assert index.find(None) == index.find("") == index.find("fox") == []
 
 
+def test_short_items_are_found_as_whole_words(monkeypatch):
+    index = contamination.Benchmark([(1, "Paris"), (2, " is it 42? "), (3, "  "), (4, "東京"), (5, "paris"), (6, "a" * 19)])
+    assert index.find("PARIS") == [(1, 0, 5, 0), (5, 0, 5, 0)]
+    assert index.find("comparison, parisian, is it 421?, " + "a" * 20) == []
+    text = "So is it 42? 私は東京に住む (paris) " + "a" * 19
+    whole = index.find(text)
+    assert [(h[0], text[h[1]:h[2]]) for h in whole] == [
+        (2, "is it 42?"), (4, "東京"), (1, "paris"), (5, "paris"), (6, "a" * 19)]
+    for chunk in range(1, 12):
+        monkeypatch.setattr(contamination, "CHUNK", chunk)
+        assert index.find(text) == whole and index.find("comparison parisian") == []
+
+
 @pytest.mark.parametrize("block", [4 << 20, 300])
 def test_tables(spark, block):
     rows = documents()
