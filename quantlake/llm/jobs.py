@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.llm import contamination, credentials, mixing, neighbours, pages, passages, quality, sharding, simhash, tokens
+from quantlake.llm import (contamination, credentials, filter_audit, inner_products, mixing, neighbours, pages, passages,
+                           quality, resampling, sharding, simhash, tokens)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -91,3 +92,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     found = pages.extract_main_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest whole-number inner product with every fiftieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return inner_products.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their wording is like the benchmark's."""
+    return resampling.draw_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each language, for every order of applying them."""
+    return filter_audit.audit_text_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
