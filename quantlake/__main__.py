@@ -20,12 +20,12 @@ import json
 
 from pyspark.sql import DataFrame
 
-from quantlake.plans import auctions, futures, streams, ticks
+from quantlake.plans import auctions, futures, publication, streams, ticks
 from quantlake.session import build_session
 from quantlake.streaming import bars as streaming_bars
 from quantlake.streaming.ingest import ingest_auctions as ingest_stream
 
-MODULES = (ticks, futures, auctions, streams)
+MODULES = (ticks, futures, auctions, publication, streams)
 
 
 def jobs() -> dict:

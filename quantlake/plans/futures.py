@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.operators import futures as fut
-from quantlake.session import checkpoint_root, work_dir
+from quantlake.session import checkpointed, work_dir
 from quantlake.sources.tables import read_fut_contracts, read_fut_prices, table_path
 
 
@@ -138,18 +138,6 @@ def panel_unmatched_prices(spark: SparkSession, folder: str) -> DataFrame:
     return fut.panel_unmatched_prices(contracts_table(spark, folder), prices_table(spark, folder))
 
 
-def checkpointed(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    """``frame`` materialised in the shared checkpoint folder, with its lineage cut.
-
-    The panel feeds every ranking, window and join of both series kinds; once
-    checkpointed it is computed once, and a lost executor recomputes from the
-    stored copy instead of from the raw tables.
-    """
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return frame.checkpoint(eager=True)
-
-
 def run_continuous_futures(spark: SparkSession, contracts_path: str, prices_path: str, out: str, n: int = 3,
                            product: str | None = None, method: str | None = None, max_z: float | None = 1.5,
                            fmt: str = "parquet") -> DataFrame:

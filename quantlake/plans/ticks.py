@@ -10,7 +10,7 @@ from quantlake.operators.ticks import check_ticks
 from quantlake.operators.ticks import load_quote_ticks as _parse_quotes
 from quantlake.operators.ticks import load_trade_ticks as _parse_trades
 from quantlake.session import work_dir
-from quantlake.sources.tables import read_quote_ticks, read_trade_ticks, table_path
+from quantlake.sources.tables import read_quote_ticks, read_tick_files, read_trade_ticks, table_path
 
 
 def trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,6 +192,21 @@ def run_tick_analytics(spark: SparkSession, trades_path: str, quotes_path: str,
     return spark.read.schema(bar_table.schema).parquet(bars_out).select(*bar_table.columns)
 
 
+def run_tick_files(spark: SparkSession, trades_path: str, quotes_path: str, bars_out: str, flow_out: str,
+                   every: str | int = "5 minutes", files: DataFrame | None = None) -> DataFrame:
+    """The same analysis over plain CSV files of one symbol and session each; returns the stored flow.
+
+    The files need only ``time`` and their measures, in any order of columns. See
+    ``read_tick_files`` for how symbol and session are told.
+    """
+    t = _parse_trades(read_tick_files(spark, trades_path, "trade", files))
+    q = _parse_quotes(read_tick_files(spark, quotes_path, "quote", files))
+    write_by_session(bars.tick_bars(t, q, every), bars_out)
+    flow = liquidity.liquidity_flow(t, q, every=every)
+    write_by_session(flow, flow_out)
+    return spark.read.schema(flow.schema).parquet(flow_out).select(*flow.columns)
+
+
 def write_by_session(frame: DataFrame, out: str) -> None:
     """Writes a table partitioned by ``session_date``, replacing only the sessions it holds.
 

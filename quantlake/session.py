@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,3 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/quantlake/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointed(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """``frame`` computed once into the shared checkpoint folder, with its lineage cut.
+
+    Later readers do not recompute it, and a lost executor reads the stored copy again
+    instead of the raw tables.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return frame.checkpoint(eager=True)
