@@ -16,6 +16,16 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+def hide_own_names(table: DataFrame) -> DataFrame:
+    """Renames columns that start with an underscore, the names operators give to columns of their own."""
+    return table.withColumnsRenamed({c: f"input {c}" for c in table.columns if c.startswith("_")})
+
+
+def show_own_names(table: DataFrame) -> DataFrame:
+    """Undoes :func:`hide_own_names`."""
+    return table.withColumnsRenamed({c: c.removeprefix("input ") for c in table.columns if c.startswith("input _")})
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder.
 

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.llm.corpus import keep
+from quantlake.llm.corpus import hide_own_names, keep, show_own_names
 
 #: Leading hash bits that all n-grams of a word share, and how many n-grams are sent to a scoring task at a time.
 SHARED_BITS = 12
@@ -215,4 +215,5 @@ def select_documents(documents: DataFrame, target_ids: DataFrame, k: int | None
                      seed: int = 17) -> DataFrame:
     """The drawn documents with all their columns. Decides as ``resample`` does, without moving the texts."""
     _, model, least = resample(documents, target_ids, k, seed)
-    return _weigh(documents, model).where(F.col("_weight") + _noise(seed) >= least).drop("_weight")
+    weighed = _weigh(hide_own_names(documents), model)
+    return show_own_names(weighed.where(F.col("_weight") + _noise(seed) >= least).drop("_weight"))

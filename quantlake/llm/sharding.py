@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.llm.corpus import keep
+from quantlake.llm.corpus import hide_own_names, keep, show_own_names
 
 #: Bits beyond an even split that a round looks ahead.
 SPARE_BITS = 5
@@ -56,6 +56,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = 8 << 20) -> DataFrame:
     depends on how the table is partitioned. A corpus that fits has one shard, the
     empty prefix.
     """
+    documents = hide_own_names(documents)
     rows = documents.drop("shard", "shard_bytes").withColumn("_hash", F.xxhash64("doc_id", "text"))
     measured = ["_hash", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")]
     sizes = keep(rows.select(*measured))
@@ -78,6 +79,6 @@ def assign_shards(documents: DataFrame, max_bytes: int = 8 << 20) -> DataFrame:
         sizes = keep(sizes.join(full, _prefix(high) == full["cell"], "left_semi"))
         low, high = high + 1, min(63, high + 1 + SPARE_BITS)
     bits = F.lpad(F.conv(shard["prefix"].cast("string"), 10, 2), shard["depth"], "0")
-    return rows.select(*documents.drop("shard", "shard_bytes").columns,
-                       F.when(shard["depth"] == 0, "").otherwise(bits).alias("shard"),
-                       shard["shard_bytes"].alias("shard_bytes"))
+    return show_own_names(rows.select(
+        *documents.drop("shard", "shard_bytes").columns, F.when(shard["depth"] == 0, "").otherwise(bits).alias("shard"),
+        shard["shard_bytes"].alias("shard_bytes")))
