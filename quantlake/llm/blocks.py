@@ -6,9 +6,11 @@ import html
 import re
 from typing import NamedTuple
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""",
-                    re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: A value runs to its closing quote only if it starts with one; elsewhere a quote is an ordinary character.
+VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>]*)"""
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]++|=\s*+{VALUE})*+)(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(rf"([^\s/=>]+)(?:\s*=\s*({VALUE}))?")
+DESCRIBING = {"class", "id", "role"}
 WORDS = re.compile(r"[a-z]+")
 #: Elements whose content is never page text.
 UNSEEN = {"script", "style", "title", "noscript", "template", "svg", "textarea", "select", "iframe", "object"}
@@ -29,7 +31,7 @@ class Block(NamedTuple):
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, tuple[str, ...]]:
-    names = " ".join(NAMES.findall(attributes)) if "=" in attributes else ""
+    names = " ".join(v for n, v in ATTRIBUTE.findall(attributes) if n.lower() in DESCRIBING) if "=" in attributes else ""
     return tag, tuple(dict.fromkeys(w.rstrip("s") for w in WORDS.findall(names.lower())))
 
 

@@ -1,21 +1,25 @@
 """Main text of web pages, by a linear-chain conditional random field over text blocks.
 
 Each block is part of the article or not. What speaks for either are the elements
-around it and the shape of its text, and neighbouring blocks tend to agree. The model
-is trained on labelled pages, by default on layouts built here, and the best labelling
-of a page is found by the Viterbi algorithm.
+around it and the shape of its text, and neighbouring blocks tend to agree, most of all
+within one container. The model is trained on labelled pages, by default on written
+examples and on layouts built here, and the best labelling of a page is found by the
+Viterbi algorithm.
 """
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quantlake.llm.blocks import Block, read_blocks
+from quantlake.llm.example_pages import PAGES
 
 #: Containers of articles and of everything else, as tag and class, in the layouts to learn from.
 ARTICLES = ["article", "article post", "main", "main content", "div content", "div article-body", "div post-content",
@@ -27,28 +31,54 @@ AROUND = ["nav", "nav menu", "div menu", "div navigation", "div breadcrumbs", "h
 WITHIN = ["div ad", "div ads", "div advert", "div advertisement", "div banner", "div sponsored", "div promo", "aside",
           "form", "form subscribe", "div newsletter", "div signup", "div share", "div social", "div related",
           "div recommended", "div comments", "section comments", "ol comment-list", "div comment", "div reply",
-          "div replies", "div discussion", "div respond", "div tags", "nav", "footer", "div notice", "div cookie-banner"]
+          "div replies", "div discussion", "div respond", "div disqus_thread", "div fb-comments", "div thread", "div responses", "div tags", "nav", "footer", "div notice", "div cookie-banner"]
 PARTS = ["p"] * 12 + ["h2", "h3", "blockquote", "pre", "li", "td", "div", "figcaption"]
 
 
+#: Elements that lay out text inside a container; those of the second set are containers if they have a name.
+LAYING_OUT = set("p h1 h2 h3 h4 h5 h6 dt dd blockquote pre figcaption".split())
+LISTING = set("ul ol li dl figure table thead tbody tr td th".split())
+#: Marks a block whose container is that of the block before it.
+BESIDE = "beside"
+
+
+def _container(block: Block) -> object:
+    return next((element for element in reversed(block.around)
+                 if element[0] not in LAYING_OUT and (element[1] or element[0] not in LISTING)), None)
+
+
 def features(blocks: list[Block]) -> list[set[str]]:
-    """What each block shows: surrounding tags and names, and the shape of its text."""
-    found = []
+    """What each block shows: surrounding tags and names, the shape of its text, and whether it goes on in a container.
+
+    A form around most of a page's text only serves the site's software and tells nothing.
+    """
+    forms = Counter()
+    for block in blocks:
+        forms.update({id(element): len(block.text) for element in block.around if element[0] == "form"})
+    half = sum(len(b.text) for b in blocks) / 2
+    found, before = [], None
     for block in blocks:
-        shown = {f"in {tag}" for tag, _ in block.around} | {f"named {n}" for _, names in block.around for n in names}
+        around = [e for e in block.around if forms[id(e)] <= half]
+        shown = {f"in {tag}" for tag, _ in around} | {f"named {n}" for _, names in around for n in names}
         size = len(block.text)
         shown |= {f"length {min(9, size.bit_length())}", f"linked {round(4 * min(1, block.linked / size))}",
                   f"ends {block.text[-1] in '.!?:;…'}", "always"}
         if "©" in block.text:
             shown.add("copyright")
+        if before is not None and _container(block) is _container(before):
+            shown.add(BESIDE)
         found.append(shown)
+        before = block
     return found
 
 
 class Field:
-    """A two-label chain: the weight of each feature, and ``steps[i][j]`` from label i to the next label j."""
+    """A two-label chain: the weight of each feature, and ``steps[b][i][j]`` from label i to the next label j.
 
-    def __init__(self, weight: dict[str, float], steps: list[list[float]]) -> None:
+    ``b`` tells whether the next block is in the same container.
+    """
+
+    def __init__(self, weight: dict[str, float], steps: list[list[list[float]]]) -> None:
         self.weight, self.steps = weight, steps
 
     def scores(self, shown: list[set[str]]) -> list[float]:
@@ -57,10 +87,10 @@ class Field:
 
     def decode(self, shown: list[set[str]]) -> list[bool]:
         """The most probable labelling (Viterbi)."""
-        (oo, oi), (io, ii) = self.steps
         out, in_, back = 0.0, 0.0, []
         for n, score in enumerate(self.scores(shown)):
             if n:
+                (oo, oi), (io, ii) = self.steps[BESIDE in shown[n]]
                 back.append((in_ + io > out + oo, in_ + ii >= out + oi))
                 out, in_ = max(out + oo, in_ + io), max(out + oi, in_ + ii)
             in_ += score
@@ -77,36 +107,39 @@ def train(pages: list[tuple[list[set[str]], list[bool]]], rounds: int = 200, pen
     longest, wide = max(len(s) for s, _ in pages), max(len(n) for s, _ in pages for n in s)
     none = len(index)  # pads short pages and short feature lists
     ids = np.full((len(pages), longest, wide), none)
-    gold, real = np.zeros((len(pages), longest), np.int64), np.zeros((len(pages), longest), bool)
+    gold, real, beside = np.zeros((3, len(pages), longest), np.int64)
+    real = real.astype(bool)
     for p, (shown, labels) in enumerate(pages):
         real[p, :len(shown)], gold[p, :len(shown)] = True, labels
         for b, names in enumerate(shown):
-            ids[p, b, :len(names)] = [index[n] for n in names]
+            ids[p, b, :len(names)], beside[p, b] = [index[n] for n in names], BESIDE in names
     pairs = real[:, 1:] & real[:, :-1]
-    seen = np.array([[(pairs & (gold[:, :-1] == i) & (gold[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)])
-    weights = np.zeros(none + 5)  # features, the padding, steps
+    kind = beside[:, 1:]
+    seen = np.array([[[(pairs & (kind == k) & (gold[:, :-1] == i) & (gold[:, 1:] == j)).sum() for j in (0, 1)]
+                      for i in (0, 1)] for k in (0, 1)])
+    weights = np.zeros(none + 9)  # features, the padding, steps
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for turn in range(1, rounds + 1):
         local = np.zeros((*real.shape, 2))
         local[..., 1] = weights[ids].sum(axis=2)
-        steps = weights[-4:].reshape(2, 2)
+        steps = weights[-8:].reshape(2, 2, 2)[beside]  # into each block
         ahead, behind = local.copy(), np.zeros_like(local)
         for b in range(1, longest):
-            ahead[:, b] += np.logaddexp(ahead[:, b - 1, :1] + steps[0], ahead[:, b - 1, 1:] + steps[1])
+            ahead[:, b] += np.logaddexp(ahead[:, b - 1, :1] + steps[:, b, 0], ahead[:, b - 1, 1:] + steps[:, b, 1])
         for b in range(longest - 2, -1, -1):
             after = behind[:, b + 1] + local[:, b + 1]
-            after = np.logaddexp(after[:, :1] + steps[:, 0], after[:, 1:] + steps[:, 1])
+            after = np.logaddexp(after[:, :1] + steps[:, b + 1, :, 0], after[:, 1:] + steps[:, b + 1, :, 1])
             behind[:, b] = np.where(real[:, b + 1, None], after, 0)
         total = np.logaddexp(*np.moveaxis(ahead + behind, 2, 0))
         chance = np.exp(ahead[..., 1] + behind[..., 1] - total)
-        joint = np.exp(ahead[:, :-1, :, None] + steps + (local + behind)[:, 1:, None, :] - total[:, 1:, None, None])
+        joint = np.exp(ahead[:, :-1, :, None] + steps[:, 1:] + (local + behind)[:, 1:, None, :] - total[:, 1:, None, None])
         gradient = np.bincount(ids.ravel(), np.repeat(((gold - chance) * real).ravel(), wide), minlength=len(weights))
-        gradient[-4:] = (seen - (joint * pairs[..., None, None]).sum(axis=(0, 1))).ravel()
+        gradient[-8:] = np.concatenate([(seen[k] - joint[pairs & (kind == k)].sum(axis=0)).ravel() for k in (0, 1)])
         gradient = gradient / len(pages) - penalty * weights
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
         weights += 0.1 * (first / (1 - 0.9**turn)) / (np.sqrt(second / (1 - 0.99**turn)) + 1e-8)
         weights[none] = 0
-    return Field(dict(zip(index, weights.tolist(), strict=False)), weights[-4:].reshape(2, 2).tolist())
+    return Field(dict(zip(index, weights.tolist(), strict=False)), weights[-8:].reshape(2, 2, 2).tolist())
 
 
 def labelled_page(rng: random.Random) -> tuple[list[Block], list[bool]]:
@@ -121,6 +154,10 @@ def labelled_page(rng: random.Random) -> tuple[list[Block], list[bool]]:
         tag, _, name = container.partition(" ")
         return f"<{tag} {rng.choice(['class', 'id'])}='{name}'>{inner}</{tag}>" if name else f"<{tag}>{inner}</{tag}>"
 
+    def nonsense() -> str:
+        """A class name that tells nothing."""
+        return "".join(rng.choices("bcdfghjkmnpqrtvwxz", k=6))
+
     def other(container: str) -> str:
         kind = rng.random()
         if kind < 0.4:
@@ -142,19 +179,28 @@ def labelled_page(rng: random.Random) -> tuple[list[Block], list[bool]]:
         body.append(other(rng.choice(WITHIN)))
     article = "".join(body)
     if rng.random() < 0.93:
-        article = wrap(rng.choice(ARTICLES), article)
+        article = wrap(rng.choice(ARTICLES) if rng.random() < 0.7 else f"div {nonsense()}", article)
     if rng.random() < 0.3:
         article = wrap(rng.choice(["div wrapper", "div container", "main", "div page", "section"]),
                        article + other(rng.choice(AROUND + WITHIN)))
     page = "".join(other(rng.choice(AROUND)) for _ in range(rng.randint(0, 4))) + article
     page += "".join(other(rng.choice(AROUND + WITHIN)) for _ in range(rng.randint(0, 3)))
-    blocks = read_blocks(f"<html><body>{page}</body></html>")
+    if rng.random() < 0.1:
+        page = wrap(f"form {nonsense()}", page)
+    return marked_page(f"<html><body>{page}</body></html>")
+
+
+def marked_page(page: str) -> tuple[list[Block], list[bool]]:
+    """The blocks of a page, and which of them are marked as article text by a leading ``@``."""
+    blocks = read_blocks(page)
     return [b._replace(text=b.text.lstrip("@")) for b in blocks], [b.text[0] == "@" for b in blocks]
 
 
-def default_field(pages: int = 500, seed: int = 17) -> Field:
+def default_field(examples: dict[str, str] = PAGES, pages: int = 500, repeat: int = 5, seed: int = 17) -> Field:
+    """Trained on written examples, each ``repeat`` times, and on ``pages`` random layouts."""
     rng = random.Random(seed)
-    return train([(features(blocks), labels) for blocks, labels in (labelled_page(rng) for _ in range(pages))])
+    marked = [marked_page(page) for page in examples.values()] * repeat + [labelled_page(rng) for _ in range(pages)]
+    return train([(features(blocks), labels) for blocks, labels in marked])
 
 
 def main_text(page: str | None, field: Field) -> str:
@@ -173,9 +219,9 @@ def extract_main_text(pages: DataFrame, field: Field | None = None) -> DataFrame
     """
     field = field or default_field()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"],
-                                "text": [main_text(page, field) for page in batch["html"]]})
+            yield pd.Series([main_text(page, field) for page in batch], dtype=object)
 
-    return pages.select("page_id", "url", "html").mapInPandas(run, "page_id long, url string, text string")
+    return pages.select("page_id", "url", run("html").alias("text"))
