@@ -18,13 +18,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 Q = 10
 EDITS = 0.05
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
-#: Characters searched at a time.
+#: Characters searched, and shared q-grams held, at a time.
 CHUNK = 1 << 18
+HITS = 1 << 20
+#: A q-gram with more places than this in the benchmark is left out where an item can do without it.
+COMMON = 64
+HIT = "item_id long, start long, end long, edits int"
 #: Scripts that put no spaces between words: there any character may begin or end an item.
 UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
@@ -60,6 +65,12 @@ def _word_edges(points: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], ~(word[1:] & word[:-1]), [True]])
 
 
+def _needed(places: np.ndarray, spare: int) -> np.ndarray:
+    """Positions of an item's q-grams without up to ``spare`` of the most common ones."""
+    most = np.argsort(-places, kind="stable")[:spare]
+    return np.delete(np.arange(len(places)), most[places[most] > COMMON])
+
+
 class Benchmark:
     """Finds the given items in texts; blank ones are in none."""
 
@@ -76,12 +87,17 @@ class Benchmark:
         self.bound = np.maximum(1, sizes + 1 - Q - self.edits * Q)
         self.width = 2 * int(self.edits.max(initial=0)) + 2
         self.longest = int(sizes.max(initial=0)) + 2 * self.width
-        grams = [_qgrams(p) for _, p in self.items]
-        every = np.concatenate([np.empty(0, np.uint64), *grams])
+        self.own = [_qgrams(p) for _, p in self.items]
+        every = np.concatenate([np.empty(0, np.uint64), *self.own])
+        _, which, places = np.unique(every, return_inverse=True, return_counts=True)
+        places = np.split(places[which], np.cumsum([len(g) for g in self.own])[:-1]) if self.own else []
+        kept = [_needed(p, 3 * bound // 4) for p, bound in zip(places, self.bound.tolist(), strict=True)]
+        self.need = self.bound - [len(g) - len(k) for g, k in zip(self.own, kept, strict=True)]
+        every = np.concatenate([np.empty(0, np.uint64), *(g[k] for g, k in zip(self.own, kept, strict=True))])
         order = np.argsort(every, kind="stable")
         self.grams = every[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.at = np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
+        self.item = np.repeat(np.arange(len(kept)), [len(k) for k in kept])[order]
+        self.at = np.concatenate([np.empty(0, np.int64), *kept])[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.grams >> np.uint64(64 - FILTER_BITS)] = True
 
@@ -90,15 +106,35 @@ class Benchmark:
         grams = _qgrams(points)
         spots = np.flatnonzero(self.filter[grams >> np.uint64(64 - FILTER_BITS)])
         low, high = (np.searchsorted(self.grams, grams[spots], side) for side in ("left", "right"))
-        times = high - low
-        spots = np.repeat(spots, times)
-        entry = np.repeat(low, times) + np.arange(len(spots)) - np.repeat(np.cumsum(times) - times, times)
-        item, diagonal = self.item[entry], spots - self.at[entry] + (1 << 40)
-        step = self.width // 2  # each band overlaps the next by half, so any k + 1 diagonals lie in one
-        band = np.concatenate([diagonal // step, diagonal // step - 1])
-        found, shared = np.unique(np.stack([np.tile(item, 2), band]), axis=1, return_counts=True)
-        enough = shared >= self.bound[found[0]]
-        return [(int(i), int(b) * step - (1 << 40)) for i, b in found[:, enough].T]
+        times, step = high - low, self.width // 2  # bands overlap by half, so any k + 1 diagonals lie in one
+        most = self.longest  # no diagonal is below minus this
+        wide = (len(points) + most) // step + 3
+        found, shared = np.empty(0, np.int64), np.empty(0, np.int64)
+        for some in np.split(np.arange(len(spots)), np.flatnonzero(np.diff(np.cumsum(times) // HITS)) + 1):
+            n = times[some]
+            entry = np.repeat(low[some], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            band = (np.repeat(spots[some], n) - self.at[entry] + most) // step + 1
+            key = (self.item[entry] * wide + band) * most + self.at[entry]
+            # A q-gram of the item counts once, also where the text repeats it.
+            keys, counts = np.unique(np.unique(np.concatenate([key, key - most])) // most, return_counts=True)
+            found, which = np.unique(np.concatenate([found, keys]), return_inverse=True)
+            shared = np.bincount(which, np.concatenate([shared, counts]), len(found)).astype(np.int64)
+        item, band = np.divmod(found, wide)
+        enough = shared >= self.need[item]
+        bands = zip(item[enough].tolist(), ((band[enough] - 1) * step - most).tolist(), strict=True)
+        return [(i, d) for i, d in bands if self.need[i] == self.bound[i] or self._reaches_bound(i, grams, d)]
+
+    def _reaches_bound(self, item: int, grams: np.ndarray, diagonal: int) -> bool:
+        """Whether the band holds enough of all q-grams of the item."""
+        own = self.own[item]
+        if np.isin(own, grams[max(0, diagonal):diagonal + len(own) + self.width]).sum() < self.bound[item]:
+            return False  # not even on any diagonals
+        shared = np.zeros(len(own), bool)
+        for shift in range(diagonal, diagonal + self.width):
+            first, last = max(0, -shift), min(len(own), len(grams) - shift)
+            if first < last:
+                shared[first:last] |= own[first:last] == grams[first + shift:last + shift]
+        return int(shared.sum()) >= self.bound[item]
 
     def _find_short(self, text: str) -> Iterator[tuple]:
         """Short items, from one word edge to another."""
@@ -189,19 +225,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, block_chars: int = 4
     for itself, so repeated rows give repeated results; NULL and empty texts give none.
     A larger benchmark is searched in several parts of ``block_chars``, one pass each.
     """
-    schema = "doc_id long, item_id long, start long, end long, edits int"
-    found = documents.sparkSession.createDataFrame([], schema)
+    found = documents.sparkSession.createDataFrame([], f"doc_id long, {HIT}")
     for part in _blocks(benchmark, block_chars):
-        shared = documents.sparkSession.sparkContext.broadcast(part)
+        found = found.unionByName(documents.select("doc_id", F.inline(_hits(F.col("text"), part))))
+    return found
 
-        def run(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                rows = [(d, *hit) for d, t in zip(batch["doc_id"], batch["text"], strict=True)
-                        for hit in shared.value.find(t)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
 
-        found = found.unionByName(documents.select("doc_id", "text").mapInPandas(run, schema))
-    return found
+def _hits(text: Column, part: Benchmark) -> Column:
+    """What ``part`` finds in a text. Only texts go through Python, so ids stay as they are."""
+    @F.pandas_udf(ArrayType(StructType.fromDDL(HIT)))
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("item_id", "start", "end", "edits"), hit, strict=True)) for hit in part.find(t)]
+                          for t in texts], dtype=object)
+
+    return search(text)
 
 
 def _is_clean(text: Column, part: Benchmark) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -45,6 +46,26 @@ def test_regions_within_the_budget_are_found():
             assert closest(item, text[hits[0][1]:hits[0][2]]) == least
 
 
+def test_code_with_common_indentation():
+    """Made-up source code: indentation is everywhere in the benchmark and in the text."""
+    rng = random.Random(6)
+
+    def code(lines):
+        return "\n".join(" " * 4 * rng.randint(1, 6) + rng.choice(["return ", "if ", "x = ", ""]) + sentence(rng, 2) for _ in range(lines))
+
+    items = [(i, code(rng.randint(6, 20))) for i in range(400)] + [(400, "-" * 300)]
+    index = contamination.Benchmark(items)
+    assert (index.need < index.bound).any()
+    parts = [code(300) for _ in range(8)]
+    planted = rng.sample(range(400), 7)
+    text = parts[0] + "".join("\n" + edit(rng, items[i][1], int(0.03 * len(items[i][1]))) + "\n" + p
+                              for i, p in zip(planted, parts[1:], strict=True)) + "=" * 50_000 + " " * 50_000
+    started = time.process_time()
+    assert [h[0] for h in index.find(text)] == planted
+    assert index.find("-" * 285 + "+" * 15)[0][0] == 400
+    assert time.process_time() - started < 20
+
+
 def test_positions_ends_and_several_hits():
     item = "The quick brown fox jumps over the lazy dog by the river."
     index = contamination.Benchmark([(1, item), (2, None), (3, "short"), (4, "")])
