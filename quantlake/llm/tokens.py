@@ -5,6 +5,9 @@ spliced at a position in their overlap where both have a token boundary and whit
 space follows a visible character. Byte-level BPE always starts a new piece there,
 whatever comes before, so the tokens on both sides are those of the whole text.
 Where an overlap has no such position it is widened, up to the whole document.
+
+Very long runs of white space are encoded by themselves, as the pattern that splits
+text would track back over all of them.
 """
 
 from __future__ import annotations
@@ -17,9 +20,14 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: How byte-level BPE splits text before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What ``\\s`` means there, and from how many characters on a run is encoded by itself.
+SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = 10_000
+SPACE_RUN = re.compile(f"[{SPACES}]*")
 #: Where a new piece starts in any text.
 BREAK = re.compile(r"(?<=\S)[ \n]")
 
@@ -31,6 +39,22 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def long_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of at least ``LONG_RUN`` white space characters.
+
+    Such a run covers a multiple of that number, so only these positions are looked at.
+    """
+    at = 0
+    while at < len(text):
+        if text[at] in SPACES:
+            before = text[max(0, at - LONG_RUN):at]
+            start, end = at - len(before) + len(before.rstrip(SPACES)), SPACE_RUN.match(text, at).end()
+            if end - start >= LONG_RUN:
+                yield start, end
+            at = max(at, end - 1)
+        at += LONG_RUN - at % LONG_RUN
+
+
 class Encoder:
     """Encodes as the ``tokenizers`` library does with the given JSON file, several times faster.
 
@@ -51,6 +75,7 @@ class Encoder:
         value = _byte_values()
         ranks = {bytes(value[c] for c in token): i for token, i in vocab.items() if token not in special}
         self._encoding = tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+        self._one_piece = tiktoken.Encoding("one piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._sizes = np.zeros(self._encoding.n_vocab, np.int64)
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self._sizes[i] = len(token)
@@ -65,6 +90,15 @@ class Encoder:
 
     def count(self, text: str, chunk: int = 1 << 16, overlap: int = 1 << 10) -> int:
         """Number of tokens; texts of more than ``chunk`` characters are encoded piece by piece."""
+        total = at = 0
+        for start, end in long_runs(text):
+            # The last character of a run goes with the text after it; the others are one piece.
+            stop = end - (end < len(text))
+            total += self._count(text[at:start], chunk, overlap) + len(self._one_piece.encode_ordinary(text[start:stop]))
+            at = stop
+        return total + self._count(text[at:], chunk, overlap)
+
+    def _count(self, text: str, chunk: int, overlap: int) -> int:
         total = start = 0
         end = chunk
         while end < len(text):
@@ -101,13 +135,13 @@ def count_tokens(documents: DataFrame, definition: str, limit: int = 1024) -> Da
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_bytes long, n_tokens long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            counts = np.array([encoder.count(t) for t in texts], np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(t.encode()) for t in texts],
-                                "n_tokens": counts, "over_limit": counts > limit})
+            texts = [t or "" for t in batch]
+            yield pd.DataFrame({"n_bytes": [len(t.encode()) for t in texts], "n_tokens": [encoder.count(t) for t in texts]},
+                               dtype=np.int64)
 
-    return documents.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    return documents.select("doc_id", count("text").alias("of")).select(
+        "doc_id", "of.*", (F.col("of.n_tokens") > limit).alias("over_limit"))

@@ -47,3 +47,17 @@ def test_other_tokenizers_are_refused():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file, \
             pytest.raises(ValueError, match="byte-level"):
         tokens.Encoder(file.read())
+
+
+def test_very_long_white_space(path, definition):
+    plain, encoder = Tokenizer.from_file(path), tokens.Encoder(definition)
+    runs = [" " * 1_500_000, "\n" * 1_500_000, "\t" * 30_001, " \n\u2003" * 9_000, " " * 10_000, "\n" * 9_999 + " "]
+    for run in runs:
+        for text in (run, f"a{run}", f"{run}b", f"one two{run}three.{run}\x1c{run}"):
+            assert encoder.count(text) == len(plain.encode(text, add_special_tokens=False))
+
+
+def test_large_ids_beside_a_missing_one(spark, definition):
+    rows = [(2**53 + 1, "a"), (None, "b"), (2**53 + 3, "c")]
+    found = tokens.count_tokens(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), definition)
+    assert {r.doc_id for r in found.collect()} == {2**53 + 1, None, 2**53 + 3}
