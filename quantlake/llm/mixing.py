@@ -3,7 +3,8 @@
 Every source has a target number of words. Sainte-Laguë apportionment, which gives
 the next seat to the highest quotient target / (2 seats + 1), turns the targets into
 whole numbers of equal blocks per source, and those into quotas per shard of the
-source. A seeded choice then picks the blocks of each shard.
+source. A seeded choice then picks the blocks of each shard, as one run of neighbours,
+so that most documents are taken whole.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quantlake.llm.corpus import WORD, keep
+from quantlake.llm.corpus import WORD, hide_own_names, keep, show_own_names
 
-BLOCK = 64
-SHARD_WORDS = 1 << 20
+#: Blocks have at most so many words, and few enough for the smallest target to take this many of them.
+BLOCK, LEAST_BLOCKS = 64, 50
+#: Words of a shard; a document counts as some even if it has none.
+SHARD_WORDS, DOCUMENT_WORDS = 1 << 20, 32
 
 
 def apportion(weights: np.ndarray, seats: int, most: np.ndarray | None = None) -> np.ndarray:
@@ -79,69 +83,78 @@ def draw_mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), ceiling
     source, and the excess goes to the others by weight. ``taken`` counts words with
     repeats. Sizes count words; a NULL text has none. The result depends on ``seed``
     but not on the order or partitioning of the rows. Input columns of the four new
-    names are replaced.
+    names are replaced. Equal documents are drawn in any order among themselves.
 
     With ``cut_text`` the result is the mix itself, in the columns of ``documents``: a
     document is repeated for every whole time it is taken, and once more with the
     blocks that are taken again.
     """
     new = ["size", "source_size", "target", "taken"]
+    documents = hide_own_names(documents)
     kept = [c for c in documents.columns if c not in new]
-    sized = documents.select(*kept, F.regexp_count("text", F.lit(WORD)).alias("size")).fillna(0, ["size"])
+    sized = documents.select(*kept, F.regexp_count("text", F.lit(WORD)).alias("_size")).fillna(0, ["_size"])
     if not cut_text:
         kept.remove("text")
         sized = keep(sized.drop("text"))
-    total = sized.agg(F.sum("size")).first()[0] or 0
+    total = sized.agg(F.sum(F.greatest("_size", F.lit(DOCUMENT_WORDS)))).first()[0] or 0
     shards = max(1, math.ceil(total / SHARD_WORDS))
-    sized = sized.withColumns({"_order": F.xxhash64(F.lit(seed), "doc_id", "size"),
+    sized = sized.withColumns({"_order": F.xxhash64(F.lit(seed), "doc_id", "_size"),
                                "_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("~"))}) \
         .withColumn("_shard", F.pmod("_order", F.lit(shards)))
-    cells = keep(sized.groupBy("_source", "_shard").agg(F.sum("size").alias("words"))
-                 .withColumn("blocks", F.greatest(F.lit(1), F.round(F.col("words") / BLOCK)).cast("long")))
+    cells = keep(sized.groupBy("_source", "_shard").agg(F.sum("_size").alias("words")))
 
     def by_source(sources: pd.DataFrame) -> pd.DataFrame:
         sources = sources.sort_values("_source").reset_index(drop=True)
         words = sources["source_size"].to_numpy()
         target = target_words(words, np.resize(np.array(weights, float), len(words)), ceiling)
-        return sources.assign(target=target, seats=apportion(target, round(words.sum() / BLOCK)))
+        block = max(1, min(BLOCK, int(target[target > 0].min(initial=np.inf) // LEAST_BLOCKS))) if target.any() else BLOCK
+        return sources.assign(target=target, block=block, seats=apportion(target, round(words.sum() / block)))
 
     def by_shard(own: pd.DataFrame, source: pd.DataFrame) -> pd.DataFrame:
-        words, blocks = own["words"].to_numpy(), own["blocks"].to_numpy()
-        seats = round(source["seats"][0] * BLOCK * blocks.sum() / max(1, words.sum()))
-        return own.assign(quota=apportion(words.astype(float), seats, ceiling * blocks),
-                          source_size=source["source_size"][0], target=source["target"][0])
+        words, source = own["words"].to_numpy(), source.iloc[0]
+        blocks = np.maximum(1, np.round(words / source["block"])).astype(np.int64)
+        seats = round(source["seats"] * source["block"] * blocks.sum() / max(1, words.sum()))
+        return own.assign(blocks=blocks, quota=apportion(words.astype(float), seats, ceiling * blocks),
+                          source_size=source["source_size"], target=source["target"])
 
     sources = cells.groupBy("_source").agg(F.sum("words").alias("source_size")).groupBy().applyInPandas(
-        by_source, "_source string, source_size long, target double, seats long")
+        by_source, "_source string, source_size long, target double, block long, seats long")
     quotas = cells.groupBy("_source").cogroup(sources.groupBy("_source")).applyInPandas(
         by_shard, "_source string, _shard long, words long, blocks long, quota long, source_size long, target double")
 
-    def take(docs: pd.DataFrame, quota: pd.DataFrame) -> pd.DataFrame:
-        docs = docs.sort_values(["_order", "doc_id"])
-        cell = quota.iloc[0]
+    def take(docs: pa.Table, quota: pa.Table) -> pa.Table:
+        """Documents stay Arrow rows, so that all their columns come back as they were."""
+        docs, cell = docs.sort_by([("_order", "ascending"), ("doc_id", "ascending")]), quota.to_pylist()[0]
+        size, docs = docs["_size"].to_numpy(), docs.select([*kept, "_order"])
         edges = np.arange(cell["blocks"] + 1) * cell["words"] // cell["blocks"]
-        whole, more = divmod(int(cell["quota"]), int(cell["blocks"]))
-        picked = np.random.default_rng([seed, int(docs["_order"].iloc[0]) % 2**63]).permutation(len(edges) - 1) < more
-        ends = docs["size"].cumsum().to_numpy()
+        whole, more = divmod(cell["quota"], cell["blocks"])
+        first = np.random.default_rng([seed, docs["_order"][0].as_py() % 2**63]).integers(cell["blocks"])
+        picked = (np.arange(cell["blocks"]) - first) % cell["blocks"] < more
+        ends, docs = size.cumsum(), docs.select(kept)
         if cut_text:
-            return _cut(docs[kept], ends, edges, whole, picked)
+            return _cut(docs, ends, edges, whole, picked)
         before = np.append(0, np.cumsum(np.diff(edges) * picked))  # picked words up to each edge
         upto = np.interp(np.append(0, ends), edges, before)
-        return docs[kept].assign(size=docs["size"], source_size=cell["source_size"], target=cell["target"],
-                                 taken=whole * docs["size"] + np.diff(np.round(upto)).astype(np.int64))
+        taken = whole * size + np.diff(np.round(upto)).astype(np.int64)
+        for name, values in (("size", size), ("source_size", np.full(len(size), cell["source_size"])),
+                             ("target", np.full(len(size), cell["target"])), ("taken", taken)):
+            docs = docs.append_column(name, pa.array(values))
+        return docs
 
     types = StructType([documents.schema[c] for c in kept])
     if not cut_text:
         types = types.add("size", "long").add("source_size", "long").add("target", "double").add("taken", "long")
-    return sized.groupBy("_source", "_shard").cogroup(quotas.groupBy("_source", "_shard")).applyInPandas(take, types)
+    drawn = sized.withColumn("_size", F.col("_size").cast("long")).groupBy("_source", "_shard").cogroup(
+        quotas.groupBy("_source", "_shard")).applyInArrow(take, types)
+    return show_own_names(drawn)
 
 
-def _cut(docs: pd.DataFrame, ends: np.ndarray, edges: np.ndarray, whole: int, picked: np.ndarray) -> pd.DataFrame:
+def _cut(docs: pa.Table, ends: np.ndarray, edges: np.ndarray, whole: int, picked: np.ndarray) -> pa.Table:
     """Whole copies of the documents, and the parts of each that lie in picked blocks."""
     texts = []
     runs = np.flatnonzero(np.diff(np.concatenate([[0], picked, [0]])))
     starts, stops = edges[runs[::2]], edges[runs[1::2]]
-    for text, end, start in zip(docs["text"], ends, np.append(0, ends), strict=False):
+    for text, end, start in zip(docs["text"].to_pylist(), ends, np.append(0, ends), strict=False):
         near = slice(np.searchsorted(stops, start, "right"), np.searchsorted(starts, end))
         parts = [(max(a, start) - start, min(b, end) - start)
                  for a, b in zip(starts[near], stops[near], strict=True)]
@@ -150,5 +163,5 @@ def _cut(docs: pd.DataFrame, ends: np.ndarray, edges: np.ndarray, whole: int, pi
             continue
         words = [m.span() for m in re.finditer(WORD, text)]
         texts.append("\n".join(text[words[a][0]:words[b - 1][1]] for a, b in parts))
-    again = docs.assign(text=texts)
-    return pd.concat([docs] * whole + [again[again["text"].notna()]], ignore_index=True)
+    again = docs.set_column(docs.schema.get_field_index("text"), docs.schema.field("text"), pa.array(texts, docs.schema.field("text").type))
+    return pa.concat_tables([docs] * whole + [again.filter(pa.array([t is not None for t in texts], pa.bool_()))])
