@@ -104,7 +104,9 @@ def repeated_passages(documents: DataFrame, width: int = 50, group_bytes: int =
     """
     group, total = _range_group(documents, group_bytes)
     buckets = math.ceil(total / bucket_bytes)
-    grouped = documents.select("doc_id", "text", group.alias("part")).groupBy("part")
+    # An id stays a whole number only in a column without NULL.
+    grouped = documents.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"),
+                               "text", group.alias("part")).groupBy("part")
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def send(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
@@ -125,24 +127,26 @@ def repeated_passages(documents: DataFrame, width: int = 50, group_bytes: int =
         return pd.DataFrame({"part": pieces["part"], "bucket": key[0], "n": np.diff(ends, prepend=0), "earlier": bits})
 
     def cut(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        docs = docs.sort_values("doc_id", na_position="first")
+        docs = docs.sort_values("doc_id")
         words, hashes, every = _group_hashes(docs["text"], width)
         _, first, which = np.unique(every, return_index=True, return_inverse=True)
         answers = answers.sort_values("bucket")
         earlier = np.concatenate([np.empty(0, bool), *(
             np.unpackbits(np.frombuffer(e, np.uint8), count=n).astype(bool)
             for n, e in zip(answers["n"], answers["earlier"], strict=True))])
-        turn = docs["doc_id"].rank(method="dense").fillna(0).to_numpy()
+        turn = np.unique(docs["doc_id"], return_inverse=True)[1]
         owner = np.repeat(turn, [len(h) for h in hashes])
         repeated = np.split(earlier[which] | (owner[first][which] < owner),
                             np.cumsum([len(h) for h in hashes])[:-1])
         rows = [_without(w, r, width) for w, r in zip(words, repeated, strict=True)]
-        return pd.DataFrame(rows, columns=["n_words", "removed", "kept"]).assign(doc_id=docs["doc_id"].array)
+        return pd.DataFrame(rows, columns=["n_words", "removed", "kept"]).assign(
+            doc_id=docs["doc_id"].array, named=docs["named"].array)
 
     answers = (grouped.applyInPandas(send, "bucket int, size int, hashes binary, part int").groupBy("bucket")
                .applyInPandas(count, "part int, bucket int, n int, earlier binary").groupBy("part"))
     return grouped.cogroup(answers).applyInPandas(
-        cut, "n_words long, removed array<struct<start:int,end:int>>, kept string, doc_id long")
+        cut, "n_words long, removed array<struct<start:int,end:int>>, kept string, doc_id long, named boolean") \
+        .select("n_words", "removed", "kept", F.when(F.col("named"), F.col("doc_id")).alias("doc_id"))
 
 
 def _without(words: list[bytes], repeated: np.ndarray, width: int) -> tuple[int, list[dict], str]:
