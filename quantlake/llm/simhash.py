@@ -2,27 +2,31 @@
 
 Fingerprints within ``max_bits`` of each other agree on at least one of
 ``max_bits + 1`` bands of bits, so bringing the fingerprints of a band value
-together misses no pair. Each task then sorts its distinct fingerprints by Gray
-rank, which puts similar ones side by side, and factors the bits that neighbours
-share into upper nodes. A search adds up differences on the way down and leaves
-a whole group as soon as they exceed the limit.
+together misses no pair. For each band value the distinct fingerprints are sorted by
+Gray rank, which puts similar ones side by side, and the bits that neighbours share
+are factored into upper nodes. A search adds up differences on the way down and
+leaves a whole group as soon as they exceed the limit. Band values with a handful of
+fingerprints need no such tree and are compared directly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantlake.llm.components import components
-from quantlake.llm.corpus import keep, words_of
+from quantlake.llm.corpus import hide_own_names, keep, show_own_names, words_of
 
 SEED = 42
 FANOUT = 8
+#: Band values searched by one task, where there are more tasks than cores.
+TASK_PRINTS = 1 << 20
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -44,14 +48,13 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """Columns ``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
+def _fingerprint(text: Column, shingle: int) -> Column:
+    """The 64 bits as a signed long. Only texts go through Python, so ids stay as they are."""
+    @F.pandas_udf("long")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return run(text)
 
 
 class GrayIndex:
@@ -112,21 +115,44 @@ def linked_prints(prints: DataFrame, max_bits: int) -> DataFrame:
         F.shiftleft("fingerprint", int(64 - high)), int(64 - high + low)).alias("bits"))
         for i, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True))))
 
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, math.ceil((max_bits + 1) * prints.count() / TASK_PRINTS))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b["fingerprint"].to_numpy(np.int64) for b in batches]
-        if not parts:
-            return
-        index = GrayIndex(np.unique(np.concatenate(parts)).view(np.uint64))
+        parts = [np.stack([b["band"], b["bits"], b["fingerprint"]]).astype(np.int64) for b in batches if len(b)]
+        if parts:
+            yield from _links_by_band(*np.concatenate(parts, axis=1), max_bits)
+
+    return (prints.select("fingerprint", F.inline(bands)).repartition(tasks, "band", "bits")
+            .mapInPandas(run, "a long, b long"))
+
+
+def _links_by_band(band: np.ndarray, bits: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[pd.DataFrame]:
+    """Links among the fingerprints of each band value."""
+    order = np.lexsort((bits, band))
+    band, bits, prints = band[order], bits[order], prints[order]
+    starts = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (bits[1:] != bits[:-1])))
+    sizes = np.diff(np.append(starts, len(prints)))
+    left = np.repeat(sizes - 1, sizes) - (np.arange(len(prints)) - np.repeat(starts, sizes))  # others after each one
+    left[np.repeat(sizes, sizes) > FANOUT] = 0
+    for ahead in range(1, FANOUT):
+        a = np.flatnonzero(left >= ahead)
+        a = a[np.bitwise_count((prints[a] ^ prints[a + ahead]).view(np.uint64)) <= max_bits]
+        yield pd.DataFrame({"a": prints[a], "b": prints[a + ahead]})
+    for start, size in zip(starts[sizes > FANOUT], sizes[sizes > FANOUT], strict=True):
+        index = GrayIndex(np.unique(prints[start:start + size]).view(np.uint64))
         label = np.arange(len(index.prints))
         for at in range(0, len(label), 1024):
             a, b = index.near(index.prints[at:at + 1024], max_bits)
             _join_labels(label, a + at, b)
-        moved = np.flatnonzero(label != np.arange(len(label)))
-        found = index.prints.view(np.int64)
+        moved, found = np.flatnonzero(label != np.arange(len(label))), index.prints.view(np.int64)
         yield pd.DataFrame({"a": found[moved], "b": found[label[moved]]})
 
-    return (prints.select("fingerprint", F.inline(bands)).repartition("band", "bits")
-            .select("fingerprint").mapInPandas(run, "a long, b long"))
+
+def _groups(every: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct ``fingerprint`` of ``every`` with the ``root`` of its group."""
+    distinct = keep(every.select("fingerprint").distinct())
+    roots = components(linked_prints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
@@ -138,22 +164,26 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     are linked like any other. Repeated rows stay. A document without ``doc_id``
     joins its group but never names it; a group of only such documents has NULL.
     """
-    every = keep(fingerprints(documents, shingle))
-    distinct = keep(every.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = components(linked_prints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return every.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint") \
-        .select("doc_id", "fingerprint", "component_id")
+    every = keep(documents.select("doc_id", _fingerprint(F.col("text"), shingle).alias("fingerprint")))
+    rooted = keep(_groups(every, max_bits))
+    first = every.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    names = rooted.join(first, "fingerprint").groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = keep(rooted.join(names, "root").select("fingerprint", "component_id"))
+    return every.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays. Documents without ``doc_id`` all stay,
-    as no decision can name them.
+    Rows that repeat a ``doc_id`` are judged by their own texts, and of equal ones one
+    stays. Documents without ``doc_id`` all stay, as no decision can name them.
     """
-    groups = near_duplicates(documents.where("doc_id is not null"), shingle, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return (documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(documents.where("doc_id is null")))
+    named, content = documents.where("doc_id is not null"), F.xxhash64("text")
+    every = keep(named.select("doc_id", content.alias("content"), _fingerprint(F.col("text"), shingle).alias("fingerprint")))
+    least = every.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "content")).alias("first"))
+    first = _groups(every, max_bits).join(least, "fingerprint").groupBy("root").agg(F.min("first").alias("first")) \
+        .select(F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_content"))
+    hidden = hide_own_names(named)
+    kept = hidden.join(first, (F.col("doc_id") == F.col("_id")) & (content == F.col("_content"))) \
+        .dropDuplicates(["_id", "_content"]).select(*hidden.columns)
+    return show_own_names(kept).unionByName(documents.where("doc_id is null"))
