@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by cosine, with multiprobe p-stable hashing.
 
 A hash function projects a unit vector on a random Gaussian direction and cuts the
-line into slots; a few functions make a bucket. A near vector often lands in a
-neighbouring bucket, so each query visits the buckets around its own in order of the
-estimated chance that they hold a neighbour, until these chances add up to the wanted
-recall. The candidates of all visited buckets are ranked by their exact cosine.
+line in two; some functions together make a bucket of a table. A near vector often
+lands in a neighbouring bucket, so each query visits the buckets of every table in
+order of the estimated chance that they hold a neighbour, until these chances add up.
+The candidates of all visited buckets are merged and ranked by their exact cosine.
 
 Equal vectors are one candidate that stands for its smallest ids, so a vector that
 much of the table repeats costs no more than any other.
@@ -13,6 +13,7 @@ much of the table repeats costs no more than any other.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 
 from quantlake.llm.corpus import keep
 
-#: Hash functions per bucket, and how many slots one of them can tell apart.
-FUNCTIONS, SLOTS = 4, 3
-SLOT_WIDTH = 1.2
-#: Buckets are cut into parts so that one of eight times the mean size has about this many vectors in each.
-PART_ROWS = 20_000
-_ROWS = "bucket int, part int, class_id long, vector array<float>"
+#: Hash tables, and vectors per bucket that decide how many functions a table has.
+TABLES, BUCKET_ROWS, MOST_FUNCTIONS = 4, 12, 14
+#: How far a cut may lie from the middle, in standard deviations of the projected vectors.
+SHIFT = 0.6
+#: Vectors searched by one task, where there are more tasks than cores, and queries sent to all tasks at a time.
+TASK_ROWS, BLOCK = 1 << 16, 1 << 12
 
 
 def _normal_cdf(x: np.ndarray) -> np.ndarray:
@@ -38,36 +39,35 @@ def _normal_cdf(x: np.ndarray) -> np.ndarray:
 
 
 class Hashing:
-    """``FUNCTIONS`` random projections of one hash table."""
+    """One hash table: random directions, each with a cut."""
 
-    def __init__(self, size: int, seed: int) -> None:
+    def __init__(self, size: int, functions: int, seed: int) -> None:
         rng = np.random.default_rng(seed)
-        self.directions = rng.normal(size=(size, FUNCTIONS))
-        # Inner slot edges, shifted at random; the outer slots are open.
-        self.edges = (np.arange(1, SLOTS) - SLOTS / 2 + rng.uniform(-0.5, 0.5, (FUNCTIONS, 1))) * SLOT_WIDTH
+        self.directions = rng.normal(size=(size, functions))
+        self.cuts = rng.uniform(-SHIFT, SHIFT, functions)
 
-    def project(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self.directions
+    def bucket(self, units: np.ndarray) -> np.ndarray:
+        return (units @ self.directions >= self.cuts) @ (1 << np.arange(len(self.cuts)))
 
-    def bucket(self, vectors: np.ndarray) -> np.ndarray:
-        at = self.project(vectors)
-        return sum(np.searchsorted(self.edges[f], at[:, f], "right") * SLOTS**f for f in range(FUNCTIONS))
-
-    def probes(self, queries: np.ndarray, cosine: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
-        """Query positions and buckets to visit, best first for each query.
+    def probes(self, units: np.ndarray, cosine: float, recall: float) -> np.ndarray:
+        """For each query and bucket, whether to visit it.
 
         A neighbour at the given cosine projects to that share of the query's own
-        projection plus Gaussian noise, which gives every slot its chance.
+        projection plus Gaussian noise, which gives each side of a cut its chance.
         """
-        at, chance = self.project(queries), np.ones((len(queries), 1))
-        for f in range(FUNCTIONS):
-            below = _normal_cdf((self.edges[f] - cosine * at[:, f:f + 1]) / math.sqrt(1 - cosine**2))
-            slot = np.diff(below, prepend=0, append=1, axis=1)
-            chance = (slot[:, :, None] * chance[:, None, :]).reshape(len(queries), -1)
+        at, chance = units @ self.directions, np.ones((len(units), 1))
+        for f, cut in enumerate(self.cuts):
+            below = _normal_cdf((cut - cosine * at[:, f:f + 1]) / math.sqrt(1 - cosine**2))
+            chance = np.hstack([below * chance, (1 - below) * chance])
         order = np.argsort(-chance, axis=1, kind="stable")
         ranked = np.take_along_axis(chance, order, axis=1)
-        visit = np.cumsum(ranked, axis=1) - ranked < recall
-        return np.nonzero(visit)[0], order[visit]
+        visit = np.empty(chance.shape, bool)
+        np.put_along_axis(visit, order, np.cumsum(ranked, axis=1) - ranked < recall, axis=1)
+        return visit
+
+
+def _units(x: np.ndarray) -> np.ndarray:
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -75,7 +75,49 @@ def _cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, cosine: float = 0.35, recall: float = 0.95,
+def _search(classes: DataFrame, queries: DataFrame, tables: list[Hashing], cosine: float, recall: float, most: int) -> DataFrame:
+    """The ``most`` nearest candidates of each query: ``query_class``, ``class_id`` and ``score``.
+
+    Queries are sent to all tasks in blocks. Without ``tables`` every row is a candidate.
+    """
+    found = classes.sparkSession.createDataFrame([], "query_class long, class_id long, score double")
+    each = 1 - (1 - recall) ** (1 / max(1, len(tables)))  # a neighbour may be found in any table
+    blocks = math.ceil(queries.count() / BLOCK)
+    for number in range(blocks):
+        some = queries.where(F.pmod(F.xxhash64("class_id"), F.lit(blocks)) == number).toPandas()
+        if some.empty:
+            continue
+        asked = np.stack(some["vector"]).astype(float)
+        visits = [np.packbits(np.concatenate([t.probes(_units(asked[i:i + 256]), cosine, each) for i in range(0, len(asked), 256)]),
+                              axis=1) for t in tables]
+        shared = classes.sparkSession.sparkContext.broadcast((some["class_id"].to_numpy(), asked, visits))
+
+        def run(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            names, asked, visits = shared.value
+            for batch in batches:
+                if batch.empty:
+                    continue
+                ids, x = batch["class_id"].to_numpy(), np.stack(batch["vector"]).astype(float)
+                units, near = _units(x), np.arange(len(x))
+                buckets = [t.bucket(units) for t in tables]
+                parts = []
+                for q, vector in enumerate(asked):
+                    if tables:
+                        near = np.flatnonzero(np.any([np.unpackbits(v[q])[b] for v, b in zip(visits, buckets, strict=True)], axis=0))
+                    score = units[near] @ vector
+                    if len(near) > most + 2:  # a few more, as rounding may swap the last ones
+                        near = near[np.argpartition(-score, most + 1)[:most + 2]]
+                    parts.append(near)
+                best, sizes = np.concatenate(parts), [len(p) for p in parts]
+                yield pd.DataFrame({"query_class": np.repeat(names, sizes), "class_id": ids[best],
+                                    "score": _cosine(np.repeat(asked, sizes, axis=0), x[best])})
+
+        found = found.unionByName(classes.select("class_id", "vector").mapInPandas(run, found.schema))
+    best = F.row_number().over(Window.partitionBy("query_class").orderBy(F.desc("score"), "class_id"))
+    return found.withColumn("place", best).where(F.col("place") <= most).drop("place")
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, cosine: float = 0.42, recall: float = 0.9,
             seed: int = 17) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each query row but itself.
 
@@ -83,9 +125,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, cosine: float =
     ``vectors``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     cosine in double precision; ties go to the smaller ``vec_id``. ``recall`` is the
     estimated chance to find a neighbour as near as ``cosine``; nearer ones are found
-    more often. Vectors that are NULL, zero or have NULL or non-finite components take
-    no part, nor do rows without ``vec_id`` or, if lengths differ, vectors of another
-    length than the most common one. Repeated rows count once.
+    more often. A query whose buckets hold fewer than ``k`` others is compared with all
+    rows, so results are fewer only where the table is. Vectors that are NULL, zero or
+    have NULL or non-finite components take no part, nor do rows without ``vec_id`` or, if
+    lengths differ, vectors of another length than the most common one. Repeated rows
+    count once.
     """
     usable = (F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
               & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
@@ -101,48 +145,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, cosine: float =
     asked = keep(queries.where(usable).select(F.col("vec_id").alias("query_id"),
                                               F.col("embedding").cast("array<float>").alias("vector"))
                  .distinct().join(classes.select("vector", "class_id"), "vector").select("query_id", "class_id"))
-    hashing = Hashing(size, seed)
-    base = classes.select("class_id", "vector")
-    parts = math.ceil(max(1, 8 * base.count() / SLOTS**FUNCTIONS) / PART_ROWS)
-
-    def place_rows(batches):
-        for batch in batches:
-            if len(batch):
-                yield batch.assign(bucket=hashing.bucket(np.stack(batch["vector"]).astype(float)),
-                                   part=batch["class_id"] % parts)
-
-    def probe_rows(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.iloc[at:at + 1000]
-                query, bucket = hashing.probes(np.stack(some["vector"]).astype(float), cosine, recall)
-                visits = some.iloc[query].assign(bucket=bucket)
-                for part in range(parts):
-                    yield visits.assign(part=part)
-
-    def compare(rows: pd.DataFrame, visits: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(visits):
-            ids, x = rows["class_id"].to_numpy(), np.stack(rows["vector"]).astype(float)
-            unit = (x / np.linalg.norm(x, axis=1, keepdims=True)).T
-            most = min(len(ids), k + 3)  # a few more, as rounding may swap the last ones
-            for at in range(0, len(visits), 500):
-                some = visits.iloc[at:at + 500]
-                q = np.stack(some["vector"]).astype(float)
-                best = np.argpartition(-(q @ unit), most - 1, axis=1)[:, :most].ravel()
-                found.append(pd.DataFrame({"query_class": np.repeat(some["class_id"].to_numpy(), most),
-                                           "class_id": ids[best], "score": _cosine(np.repeat(q, most, axis=0), x[best])}))
-        return pd.concat(found) if found else pd.DataFrame(columns=["query_class", "class_id", "score"])
-
-    visits = base.join(asked.select("class_id").distinct(), "class_id", "left_semi").mapInPandas(probe_rows, _ROWS)
-    near = base.mapInPandas(place_rows, _ROWS).groupBy("bucket", "part").cogroup(visits.groupBy("bucket", "part")) \
-        .applyInPandas(compare, "query_class long, class_id long, score double")
-    best = F.row_number().over(Window.partitionBy("query_class").orderBy(F.desc("score"), "class_id"))
-    near = near.withColumn("place", best).where(F.col("place") <= k + 1) \
-        .join(classes.select("class_id", "ids"), "class_id") \
-        .select("query_class", F.explode("ids").alias("vec_id"), "score")
-    ranked = near.groupBy(F.col("query_class").alias("class_id")).agg(F.array_sort(F.collect_list(
-        F.struct((-F.col("score")).alias("minus"), "vec_id"))).alias("near"))
+    count = classes.count()
+    functions = min(MOST_FUNCTIONS, max(3, round(math.log2(max(1, count / BUCKET_ROWS)))))
+    tables = [Hashing(size, functions, seed + t) for t in range(TABLES)]
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(count / TASK_ROWS))
+    rows = keep(classes.select("class_id", "vector").repartition(tasks, "class_id"))
+    wanted = keep(rows.join(asked.select("class_id").distinct(), "class_id", "left_semi"))
+
+    ids = classes.select("class_id", "ids")
+    near = keep(_search(rows, wanted, tables, cosine, recall, k + 1).join(ids, "class_id"))
+    enough = near.groupBy(F.col("query_class").alias("class_id")).agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k)
+    lacking = keep(wanted.join(enough, "class_id", "left_anti"))
+    near = near.join(enough.select(F.col("class_id").alias("query_class")), "query_class", "left_semi").unionByName(
+        _search(rows, lacking, [], cosine, recall, k + 1).join(ids, "class_id"))
+    ranked = near.select("query_class", F.explode("ids").alias("vec_id"), "score") \
+        .groupBy(F.col("query_class").alias("class_id")).agg(F.array_sort(F.collect_list(
+            F.struct((-F.col("score")).alias("minus"), "vec_id"))).alias("near"))
     others = F.slice(F.filter("near", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
     return asked.join(ranked, "class_id").select("query_id", F.posexplode(others)).select(
         "query_id", (F.col("pos") + 1).alias("rank"), F.col("col.vec_id").alias("vec_id"),
