@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ RULES = (
 #: Appending copies an array, so findings are collected in runs of this many matches.
 RUN = 500
 FINDING = "struct<start:int,rule:int,end:int>"
+LEDGER = f"blob string, rule_version string, findings array<{FINDING}>"
 
 
 def rules_version(rules: tuple[Rule, ...] = RULES) -> str:
@@ -104,6 +106,22 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None,
     return blobs.select("blob", F.lit(version).alias("rule_version"), F.array_sort(found).alias("findings"))
 
 
+def update_ledger(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scans the contents that the ledger stored at ``path`` lacks, adds them there and returns it whole.
+
+    The first run creates the ledger. Runs on one ledger must follow each other.
+    """
+    reader = versions.sparkSession.read.schema(LEDGER)
+    try:
+        ledger = reader.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        ledger = None
+    scan_unseen(versions, ledger, rules).write.mode("append").parquet(path)
+    return reader.parquet(path)
+
+
 def findings_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every version with its findings: the columns of ``versions`` but ``content``, then
     ``blob`` and ``findings``. Versions that the ledger does not cover have NULL findings."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quantlake.llm import (contamination, credentials, filter_audit, inner_products, mixing, neighbours, pages, passages,
                            quality, resampling, sharding, simhash, tokens)
+from quantlake.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -21,10 +22,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials per document: counts by kind, and their positions as text and as a digest."""
+def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Credentials per document: counts by kind, and their positions as text and as a digest.
+
+    ``ledger`` is where contents already scanned are kept from run to run; by default
+    the run has a ledger of its own.
+    """
     versions = _table(spark, folder, "documents").select("doc_id", F.col("text").alias("content"))
-    found = credentials.findings_by_path(versions, credentials.scan_unseen(versions))
+    found = credentials.findings_by_path(versions, credentials.update_ledger(
+        versions, ledger or work_dir(spark, "credential_ledger")))
 
     def count(rule: int):
         return F.size(F.filter("findings", lambda f: f["rule"] == rule)).cast("long")
