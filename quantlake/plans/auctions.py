@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from quantlake.operators import auctions as auc
+from quantlake.operators import backtests
 from quantlake.session import work_dir
 from quantlake.sources.schemas import AUCTIONED_TABLE, UPCOMING_TABLE
 from quantlake.sources.tables import read_auction_closes, read_auction_payloads, read_wi_quotes, table_path
@@ -224,3 +225,8 @@ def auction_tail(spark: SparkSession, folder: str) -> DataFrame:
     """High yield of each auction against the when-issued market at its close."""
     return auc.auction_tail(latest_auction_results(spark, folder), read_auction_closes(spark, table_path(folder, "auction_closes")),
                             read_wi_quotes(spark, table_path(folder, "wi_quotes")))
+
+
+def auction_concession_study(spark: SparkSession, folder: str) -> DataFrame:
+    """How when-issued yields move in the three days around an auction's close, per security type."""
+    return backtests.auction_concession(auction_tail(spark, folder), read_wi_quotes(spark, table_path(folder, "wi_quotes")))

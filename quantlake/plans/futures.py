@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantlake.operators import backtests
 from quantlake.operators import futures as fut
 from quantlake.session import checkpointed, work_dir
 from quantlake.sources.tables import read_fut_contracts, read_fut_prices, table_path
@@ -113,6 +114,16 @@ def rolling_futures_pnl(spark: SparkSession, folder: str) -> DataFrame:
     return fut.rolling_pnl(both_methods(spark, folder), panel(spark, folder), contracts_table(spark, folder))
 
 
+def trend_following_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Following each continuous series' trend of the past month, against always holding it."""
+    return backtests.trend_following(rolling_futures_pnl(spark, folder))
+
+
+def futures_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Value at risk and shortfall of books of continuous futures, and what each product adds."""
+    return backtests.risk_report(checkpointed(spark, rolling_futures_pnl(spark, folder)))
+
+
 def adjusted_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Daily returns of both continuous series kinds."""
     return fut.adjusted_returns(both_methods(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlake.operators import bars, liquidity, microstructure, tape
+from quantlake.operators import backtests, bars, liquidity, microstructure, tape
 from quantlake.operators.ticks import check_ticks
 from quantlake.operators.ticks import load_quote_ticks as _parse_quotes
 from quantlake.operators.ticks import load_trade_ticks as _parse_trades
@@ -161,6 +161,17 @@ def execution_cost_report(spark: SparkSession, folder: str) -> DataFrame:
     return microstructure.execution_costs(trades(spark, folder), quotes(spark, folder))
 
 
+def vwap_execution_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """An order spread over the day as volume was in earlier sessions, against the market's price."""
+    t = trades(spark, folder)
+    return backtests.vwap_execution(t, bars.trade_bars(t))
+
+
+def order_flow_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How one-sided trading is in buckets of equal volume."""
+    return backtests.order_flow_toxicity(classify_trades(spark, folder))
+
+
 def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate trade size percentiles per symbol."""
     return microstructure.approx_trade_size_quantiles(trades(spark, folder))
