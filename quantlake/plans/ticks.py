@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantlake.operators import backtests, bars, liquidity, microstructure, tape
+from quantlake.operators.lead_lag import lead_lag
 from quantlake.operators.ticks import check_ticks
 from quantlake.operators.ticks import load_quote_ticks as _parse_quotes
 from quantlake.operators.ticks import load_trade_ticks as _parse_trades
@@ -172,6 +173,11 @@ def order_flow_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return backtests.order_flow_toxicity(classify_trades(spark, folder))
 
 
+def symbol_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Which symbols move together and which lead others, from five-minute returns of every pair."""
+    return lead_lag(bar_returns(spark, folder))
+
+
 def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate trade size percentiles per symbol."""
     return microstructure.approx_trade_size_quantiles(trades(spark, folder))
