@@ -39,3 +39,10 @@ def test_equals_all_pairs(spark, tables_small, block):
     for pair, values in want.items():
         assert found[pair] == [None if v is None else pytest.approx(v, abs=1e-9) for v in values], pair
     assert lead_lag(returns.limit(0)).count() == 0
+
+
+def test_job_runs_on_the_tables_as_they_are(spark, tables_small):
+    found = tplans.symbol_lead_lag(spark, tables_small)
+    same = {(r.leader, r.follower): (r.n_same, r.corr_same) for r in found.collect()}
+    assert found.count() == len(same) > 0
+    assert all(n == same[b, a][0] and (c is None or c == pytest.approx(same[b, a][1])) for (a, b), (n, c) in same.items())
