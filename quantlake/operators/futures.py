@@ -7,8 +7,9 @@ later label the most active contract expiring no earlier than the previous
 label). The labels form a dense date-by-series panel, forward-filled, from
 which roll days and back-adjusted prices follow.
 
-All products run at once. Contracts are ranked per product and trading day, and
-only the finished series, one row a day, are windowed over their whole history. The contract table is a
+All products run at once. Every window is partitioned by product and either
+trading day or series, except that ranking by expiry looks at a product's whole
+history: it needs the usual distance to expiry, and so each table is read only once. The contract table is a
 dimension joined by ``ts_code``; Spark broadcasts it when its measured size
 is under the broadcast threshold and otherwise falls back to a sort-merge join.
 """
@@ -98,17 +99,17 @@ def rank_by_expiry(panel: DataFrame, n: int = 3, max_z: float | None = 1.5) -> D
     the earliest ``(delist_date, ts_code)`` keeps it. With ``max_z`` set, only
     dates kept by :func:`drop_expiry_outliers` are labelled.
     """
-    day = Window.partitionBy("fut_code", "trade_date")
+    product, day = Window.partitionBy("fut_code"), Window.partitionBy("fut_code", "trade_date")
+    # Placed by product once, which serves every later window and aggregate as well.
+    rows = panel.select("fut_code", "trade_date", "ts_code", "delist_date", "close").repartition("fut_code")
     front = F.min(F.struct(F.col("delist_date").isNull().alias("no_expiry"), "delist_date", "ts_code")).over(day)
-    rows = panel.select("fut_code", "trade_date", "ts_code", "delist_date", "close").withColumn("_front", front)
+    rows = rows.withColumn("_front", front)
     is_front = F.col("ts_code") == F.col("_front.ts_code")
     if max_z is not None:
-        # One row per product, reduced before it is shuffled, so that no task holds a product's history.
-        usual = front_contract(panel).groupBy(F.col("fut_code").alias("_product")).agg(
-            F.avg("gap_days").alias("_mean"), F.stddev_samp("gap_days").alias("_sd"))
         gap = F.datediff("_front.delist_date", "trade_date")
-        rows = rows.join(usual, F.col("fut_code").eqNullSafe(F.col("_product"))) \
-            .where(safe_ratio(F.abs(gap - F.col("_mean")), F.col("_sd")) <= max_z)
+        once = F.when(is_front, gap)  # each date counts once
+        zscore = safe_ratio(F.abs(gap - F.avg(once).over(product)), F.stddev_samp(once).over(product))
+        rows = rows.withColumn("_z", zscore).where(F.col("_z") <= max_z)
     offset = F.pmod(F.month("delist_date") - F.month("_front.delist_date"), F.lit(12))
     series = (F.when(is_front, F.lit("c1"))
               .when((offset >= 1) & (offset < n), F.concat(F.lit("c"), (offset + 1).cast("string"))))
