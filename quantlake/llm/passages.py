@@ -6,23 +6,30 @@ this window" means that an earlier group has it, or an earlier document of the s
 group. A group sends each distinct hash once, sorted and packed, to the task that
 counts that range of hashes, and gets one bit per hash back. A passage that every
 document holds therefore costs one hash per group, not one per document.
+
+With many groups the hashes are merged in levels: neighbouring groups first, over wide
+ranges of hashes, then what is left of those, over narrower ranges. A group so sends a
+bounded number of pieces at each level, and their number grows with the corpus instead of
+its square.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quantlake.llm.corpus import words_of
+from quantlake.llm.corpus import keep, words_of
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Documents are weighed by their text in units of this many bytes when ranges are cut.
 UNIT = 8192
+PIECE, ANSWER = "bucket long, size int, hashes binary, part long", "part long, bucket long, n int, earlier binary"
 
 
 def window_hashes(words: list[bytes], width: int) -> np.ndarray:
@@ -69,14 +76,71 @@ def _unpack(size: int, packed: bytes) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
-def _range_group(documents: DataFrame, group_bytes: int) -> tuple[Column, int]:
-    """An expression that numbers ranges of ``doc_id`` of about ``group_bytes`` of text, and the total size."""
+def _pieces(hashes: np.ndarray, part: int, bucket: int, fan: int, buckets: int) -> pd.DataFrame:
+    """Sorted distinct hashes of one of the ``buckets`` ranges, packed for each of the ``fan`` ranges within it."""
+    edges = np.array([(bucket * fan + i << 64) // (buckets * fan) for i in range(1, fan)], np.uint64)
+    found = [(bucket * fan + i, *_pack(h)) for i, h in enumerate(np.split(hashes, np.searchsorted(hashes, edges))) if len(h)]
+    return pd.DataFrame(found, columns=["bucket", "size", "hashes"]).assign(part=part)
+
+
+def _merge(pieces: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The pieces by part with their number of hashes ``n``, all their hashes, and the order that sorts those."""
+    pieces = pieces.sort_values("part")
+    hashes = [_unpack(s, h) for s, h in zip(pieces["size"], pieces["hashes"], strict=True)]
+    every = np.concatenate([np.empty(0, np.uint64), *hashes])
+    return pieces.assign(n=[len(h) for h in hashes]), every, np.argsort(every, kind="stable")
+
+
+def _answers(answers: pd.DataFrame) -> np.ndarray:
+    """Whether an earlier part has each of the hashes that were sent, in ascending order of the hashes."""
+    answers = answers.sort_values("bucket")
+    return np.concatenate([np.empty(0, bool), *(
+        np.unpackbits(np.frombuffer(e, np.uint8), count=n).astype(bool)
+        for n, e in zip(answers["n"], answers["earlier"], strict=True))])
+
+
+def _compare(pieces: pd.DataFrame, above: pd.DataFrame | None = None) -> pd.DataFrame:
+    """For each piece, one bit per hash: whether a piece of an earlier part has it, or ``above`` says so."""
+    pieces, every, order = _merge(pieces)
+    ordered = every[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
+    earlier = np.empty(len(every), bool)
+    earlier[order] = ~new if above is None else ~new | _answers(above)[np.cumsum(new) - 1]
+    bits = [np.packbits(e).tobytes() for e in np.split(earlier, np.cumsum(pieces["n"])[:-1])]
+    return pieces[["part", "bucket", "n"]].assign(earlier=bits)
+
+
+def _forward(fan: int, buckets: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """What neighbouring parts hold in one of the ``buckets`` ranges, each hash once, for the next level."""
+    return lambda key, pieces: _pieces(np.unique(_merge(pieces)[1]), key[0], int(key[1]), fan, buckets)
+
+
+def _held_earlier(sent: DataFrame, levels: int, merged: int, fan: int) -> DataFrame:
+    """Answers to the pieces that the groups sent, by merging ``merged`` neighbours at each level."""
+    pieces = [sent]
+    for level in range(1, levels):
+        pieces[-1] = keep(pieces[-1])  # read on the way up and on the way down
+        pieces.append(_together(pieces[-1], merged).applyInPandas(_forward(fan, fan**level), PIECE))
+    answers = _together(pieces.pop(), merged).applyInPandas(lambda of: _compare(of), ANSWER)
+    while pieces:
+        above = answers.groupBy(F.col("part").alias("block"), F.expr(f"bucket div {fan}").alias("range"))
+        answers = _together(pieces.pop(), merged).cogroup(above).applyInPandas(_compare, ANSWER)
+    return answers
+
+
+def _together(pieces: DataFrame, merged: int) -> GroupedData:
+    """Pieces of ``merged`` neighbouring parts that have the same range of hashes."""
+    return pieces.groupBy(F.expr(f"part div {merged}").alias("block"), F.col("bucket").alias("range"))
+
+
+def _range_group(documents: DataFrame, group_bytes: int) -> tuple[Column, int, int]:
+    """An expression that numbers ranges of ``doc_id`` of about ``group_bytes`` of text, their number and the total size."""
     units = F.explode(F.sequence(F.lit(0), (F.coalesce(F.octet_length("text"), F.lit(0)) / UNIT).cast("int")))
     weighed = documents.select("doc_id", units)
     total = (weighed.count() or 1) * UNIT
     count = math.ceil(total / group_bytes)
     if count == 1:
-        return F.lit(0), total
+        return F.lit(0), 1, total
     cuts = np.array(weighed.agg(F.percentile_approx("doc_id", [i / count for i in range(1, count)],
                                                     max(10_000, 20 * count))).first()[0] or [])
 
@@ -84,11 +148,11 @@ def _range_group(documents: DataFrame, group_bytes: int) -> tuple[Column, int]:
     def part(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, ids))
 
-    return part(F.coalesce("doc_id", F.lit(-1 << 63))), total
+    return part(F.coalesce("doc_id", F.lit(-1 << 63))), count, total
 
 
 def repeated_passages(documents: DataFrame, width: int = 50, group_bytes: int = 8 << 20,
-                      bucket_bytes: int = 24 << 20) -> DataFrame:
+                      bucket_bytes: int = 24 << 20, most_merged: int = 256) -> DataFrame:
     """Each document without the passages that a document with a smaller ``doc_id`` holds.
 
     Returns ``doc_id``, ``n_words``, ``removed`` (maximal intervals of word positions,
@@ -99,51 +163,35 @@ def repeated_passages(documents: DataFrame, width: int = 50, group_bytes: int =
     ``doc_id`` come before all others. Other columns are ignored.
 
     ``group_bytes`` of text are held by a task at a time, and ``bucket_bytes`` of
-    text have their window hashes counted by one; raise both with the corpus to keep
-    the number of packed pieces low. A document longer than that is a group of its own.
+    text have their window hashes compared by one. A document longer than that is a
+    group of its own. At most ``most_merged`` groups are compared at once; more groups
+    take further levels.
     """
-    group, total = _range_group(documents, group_bytes)
-    buckets = math.ceil(total / bucket_bytes)
+    group, groups, total = _range_group(documents, group_bytes)
+    levels = 1
+    while most_merged**levels < groups:
+        levels += 1
+    merged, fan = (math.ceil(n ** (1 / levels)) for n in (groups, total / bucket_bytes))
     # An id stays a whole number only in a column without NULL.
     grouped = documents.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"),
                                "text", group.alias("part")).groupBy("part")
-    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def send(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.unique(_group_hashes(docs["text"], width)[2])
-        pieces = [(b, *_pack(h)) for b, h in enumerate(np.split(hashes, np.searchsorted(hashes, edges))) if len(h)]
-        return pd.DataFrame(pieces, columns=["bucket", "size", "hashes"]).assign(part=key[0])
-
-    def count(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values("part")
-        hashes = [_unpack(s, h) for s, h in zip(pieces["size"], pieces["hashes"], strict=True)]
-        ends = np.cumsum([len(h) for h in hashes])
-        every = np.concatenate(hashes)
-        order = np.argsort(every, kind="stable")
-        every = every[order]
-        earlier = np.zeros(len(every), bool)
-        earlier[order[1:]] = every[1:] == every[:-1]
-        bits = [np.packbits(e).tobytes() for e in np.split(earlier, ends[:-1])]
-        return pd.DataFrame({"part": pieces["part"], "bucket": key[0], "n": np.diff(ends, prepend=0), "earlier": bits})
+        return _pieces(np.unique(_group_hashes(docs["text"], width)[2]), key[0], 0, fan, 1)
 
     def cut(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         docs = docs.sort_values("doc_id")
         words, hashes, every = _group_hashes(docs["text"], width)
         _, first, which = np.unique(every, return_index=True, return_inverse=True)
-        answers = answers.sort_values("bucket")
-        earlier = np.concatenate([np.empty(0, bool), *(
-            np.unpackbits(np.frombuffer(e, np.uint8), count=n).astype(bool)
-            for n, e in zip(answers["n"], answers["earlier"], strict=True))])
         turn = np.unique(docs["doc_id"], return_inverse=True)[1]
         owner = np.repeat(turn, [len(h) for h in hashes])
-        repeated = np.split(earlier[which] | (owner[first][which] < owner),
+        repeated = np.split(_answers(answers)[which] | (owner[first][which] < owner),
                             np.cumsum([len(h) for h in hashes])[:-1])
         rows = [_without(w, r, width) for w, r in zip(words, repeated, strict=True)]
         return pd.DataFrame(rows, columns=["n_words", "removed", "kept"]).assign(
             doc_id=docs["doc_id"].array, named=docs["named"].array)
 
-    answers = (grouped.applyInPandas(send, "bucket int, size int, hashes binary, part int").groupBy("bucket")
-               .applyInPandas(count, "part int, bucket int, n int, earlier binary").groupBy("part"))
+    answers = _held_earlier(grouped.applyInPandas(send, PIECE), levels, merged, fan).groupBy("part")
     return grouped.cogroup(answers).applyInPandas(
         cut, "n_words long, removed array<struct<start:int,end:int>>, kept string, doc_id long, named boolean") \
         .select("n_words", "removed", "kept", F.when(F.col("named"), F.col("doc_id")).alias("doc_id"))
