@@ -1,17 +1,19 @@
 """Quality selection by importance resampling.
 
-Two generative models of n-grams, one of the target text and one of the raw corpus, give each document the weight p_target / p_raw. Documents are then drawn
-without replacement in proportion to their weights: Gumbel noise is added to the log
-weights and the largest keys stay.
-
-The n-grams are words, the first characters of longer words, and the fact that words
-repeat at once. Each counts once per document, as a text that repeats its own words
-does not make them common elsewhere.
-
-The raw corpus contains the target kind of text, so an n-gram that only target text
-uses is more frequent there by one constant factor. Weights are relative to that
-factor: an n-gram of ordinary target text weighs nothing, and one that target text
-avoids pulls a document down, however long the document is.
+Two generative models of hashed n-grams, one of the target text and one of the raw corpus,
+give each document the weight p_target / p_raw. Documents are then drawn without
+replacement in proportion to their weights: Gumbel noise is added to the log weights and
+the largest keys stay.
+
+The n-grams are words, pairs of neighbouring words, the first characters of longer words,
+and the fact that words repeat at once. Each counts once per document, as a text that
+repeats its own words does not make them common elsewhere. For the same reason the models
+count a text once, however many documents are copies of it.
+
+The raw corpus contains the target kind of text, so an n-gram of ordinary target text is
+more frequent in the target by one constant factor. Weights are relative to that factor,
+or they would grow with the length of a document. An n-gram counts for or against a
+document if the two models differ by more than chance explains.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from operator import eq
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,56 +37,90 @@ PART_GRAMS = 1 << 22
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 PREFIXES = (6, 8)
 REPEATS = "\0repeats"
-#: Up to so many target ids are sent to every executor; with more, the texts are moved to their ids.
+#: Odd factors that mix the hashes of two words, and a text's number with a hash.
+PAIR, STRIDE = np.uint64(0x9E3779B97F4A7C15), 0x2545F4914F6CDD1D
+#: Up to so many ids are sent to every executor; with more, the texts are moved to their ids.
 SENT_IDS = 2_000_000
 #: Pseudo-count of the target model at the corpus rate.
 PRIOR = 0.5
 #: An n-gram counts if its deviation is this many standard deviations, and this much in log terms.
 SIGNIFICANT, LEAST = 3.5, 1.2
-#: Scale of the noise: below 1, documents near in weight still change places, clearly worse ones rarely win.
-TEMPERATURE = 0.2
 #: Texts are hashed together up to about this many characters.
 BATCH_CHARS = 1 << 22
 
 
-def _distinct(text: str) -> set[str]:
-    """The distinct words and signs of a text, and a mark if many follow themselves."""
-    tokens = TOKEN.findall(text)
-    again = sum(map(eq, tokens, tokens[1:])) + sum(map(eq, tokens, tokens[2:]))
-    return {*tokens, REPEATS} if again > len(tokens) / 4 else set(tokens)
+class _Grams:
+    """The n-grams of some texts as 64-bit hashes.
 
+    ``owner`` and ``word`` name the text and the word of each distinct word per text, and
+    ``words`` has a column for each word: itself and its prefixes, where words shorter than a
+    prefix stand themselves. The leading bits come from the shortest prefix, so that all of
+    a column are in the same part of a model. ``pairs`` and ``pair_owner`` have every pair of
+    neighbouring words.
+    """
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the word of each distinct word per text, and the n-grams of each word as 64-bit hashes.
+    def __init__(self, texts: list[str]) -> None:
+        tokens = [TOKEN.findall(t) for t in texts]
+        owner = np.repeat(np.arange(len(texts)), [len(t) for t in tokens])
+        codes, words = pd.factorize(np.array([*chain.from_iterable(tokens), REPEATS], object))
+        kinds = [words, *(np.array([w[:n] + "-" if len(w) >= n else w for w in words], object) for n in PREFIXES)]
+        hashes = np.stack([pd.util.hash_array(k, categorize=False) for k in kinds])
+        own = np.uint64((1 << 64 - SHARED_BITS) - 1)
+        self.words = (hashes & own | hashes[1] & ~own).view(np.int64)
 
-    A word has a row for itself and for each prefix; words shorter than a prefix stand
-    there themselves. The leading bits come from the shortest prefix, so that all
-    n-grams of a word are in the same part of a model.
-    """
-    words = [_distinct(t) for t in texts]
-    owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
-    codes, distinct = pd.factorize(np.array([w for of in words for w in of], object))
-    grams = [distinct, *(np.array([w[:n] + "-" if len(w) >= n else w for w in distinct], object) for n in PREFIXES)]
-    hashes = np.stack([pd.util.hash_array(g, categorize=False) for g in grams]) if len(distinct) \
-        else np.empty((len(grams), 0), np.uint64)
-    own = np.uint64((1 << 64 - SHARED_BITS) - 1)
-    return owner, codes, (hashes & own | hashes[1] & ~own).view(np.int64)
+        codes, again = codes[:-1], np.zeros(len(texts))
+        for step in (1, 2):
+            same = (codes[step:] == codes[:-step]) & (owner[step:] == owner[:-step])
+            again += np.bincount(owner[step:][same], minlength=len(texts))
+        marked = np.flatnonzero(again > np.bincount(owner, minlength=len(texts)) / 4)
+        held = np.append(pd.unique(owner * len(words) + codes), marked * len(words) + len(words) - 1)
+        self.owner, self.word = held // len(words), held % len(words)
+
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        self.pair_owner = owner[inside]
+        self.pairs = (hashes[0][codes[inside]] * PAIR + hashes[0][codes[inside + 1]]).view(np.int64)
+
+
+def _once(owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Marks the first time that a text has an n-gram."""
+    return ~pd.Series(grams + owner * STRIDE).duplicated().to_numpy()
 
 
 def _count(texts: list[str], chosen: np.ndarray) -> pd.DataFrame:
     """Texts, and chosen texts, that hold each n-gram."""
-    owner, codes, grams = _grams(texts)
-    raw, target = (np.bincount(c, minlength=grams.shape[1]) for c in (codes, codes[chosen[owner]]))
-    new = np.stack([np.full(grams.shape[1], True), *(grams[1:] != grams[0])])
-    return pd.DataFrame({"gram": grams[new], "raw": np.broadcast_to(raw, grams.shape)[new],
-                         "target": np.broadcast_to(target, grams.shape)[new]})
+    of = _Grams(texts)
+    raw, target = (np.bincount(w, minlength=of.words.shape[1]) for w in (of.word, of.word[chosen[of.owner]]))
+    new = np.stack([raw > 0, *((of.words[1:] != of.words[0]) & (raw > 0))])
+    once = _once(of.pair_owner, of.pairs)
+    code, pairs = pd.factorize(of.pairs[once])
+    return pd.DataFrame({
+        "gram": np.append(of.words[new], pairs),
+        "raw": np.append(np.broadcast_to(raw, new.shape)[new], np.bincount(code, minlength=len(pairs))),
+        "target": np.append(np.broadcast_to(target, new.shape)[new],
+                            np.bincount(code[chosen[of.pair_owner[once]]], minlength=len(pairs)))})
 
 
 def _score(texts: list[str], known: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Log weight of each text: the sum over its distinct words. Of a word's n-grams the most telling one counts."""
-    owner, codes, grams = _grams(texts)
-    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    return np.bincount(owner, np.where(known[at] == grams, weights[at], 0).min(axis=0)[codes], len(texts))
+    """Log weight of each text: the sum over its distinct words and pairs.
+
+    Of a word and its prefixes the most telling one counts.
+    """
+    of = _Grams(texts)
+
+    def weigh(grams: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        return np.where(known[at] == grams, weights[at], 0)
+
+    found = weigh(of.words)
+    words = np.take_along_axis(found, np.abs(found).argmax(axis=0)[None], 0)[0]
+    # Few pairs are in the model; most others are told by their last bits alone.
+    last = (1 << 22) - 1
+    maybe = np.zeros(last + 1, bool)
+    maybe[known & last] = True
+    some = np.flatnonzero(maybe[of.pairs & last])
+    owner, pairs = of.pair_owner[some], of.pairs[some]
+    once = _once(owner, pairs)
+    return np.bincount(of.owner, words[of.word], len(texts)) + np.bincount(owner[once], weigh(pairs[once]), len(texts))
 
 
 def _pieces(texts: pd.Series) -> Iterator[list[str]]:
@@ -101,15 +137,17 @@ def _pieces(texts: pd.Series) -> Iterator[list[str]]:
 
 
 def fit_weights(documents: DataFrame, target_ids: DataFrame) -> list[Broadcast]:
-    """The n-grams that target text avoids, sorted, with their log weights, in parts of about ``PART_GRAMS``.
+    """The n-grams that tell target text from the corpus, sorted, with their log weights, in parts of about ``PART_GRAMS``.
 
-    The raw model counts all documents, the target model those whose ``doc_id`` is in
-    ``target_ids``.
+    The raw model counts every different text once, the target model those of which a
+    document is in ``target_ids``. Documents without ``doc_id`` are not counted.
     """
     chosen = target_ids.select("doc_id").dropna().distinct().withColumn("chosen", F.lit(True))
-    marked = documents.select("doc_id", "text") \
-        .join(F.broadcast(chosen) if chosen.count() <= SENT_IDS else chosen, "doc_id", "left") \
-        .select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    first = keep(texts.drop("text").join(chosen, "doc_id", "left").groupBy("content")
+                 .agg(F.min("doc_id").alias("doc_id"), F.coalesce(F.max("chosen"), F.lit(False)).alias("chosen")))
+    marked = texts.join(F.broadcast(first) if first.count() <= SENT_IDS else first, ["doc_id", "content"]) \
+        .select("text", "chosen")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,14 +165,15 @@ def fit_weights(documents: DataFrame, target_ids: DataFrame) -> list[Broadcast]:
 
 
 def _log_weights(counts: DataFrame) -> DataFrame:
-    """Log of p_target / p_raw, relative to its usual value in target text, where it is low and not by chance."""
+    """Log of p_target / p_raw, relative to its usual value in target text, where it is clear and not by chance."""
     ratios = counts.where("target > 0").groupBy(F.round(F.log(F.col("target") / F.col("raw")), 3).alias("ratio")) \
         .agg(F.sum("target").alias("target")).toPandas().sort_values("ratio")
     half = np.searchsorted(ratios["target"].cumsum(), ratios["target"].sum() / 2)
     usual = math.exp(ratios["ratio"].iloc[half]) if len(ratios) else 0.0
     expected = F.col("raw") * usual
     weight = F.log((F.col("target") + PRIOR) / (expected + PRIOR))
-    return counts.where((expected - F.col("target") > SIGNIFICANT * F.sqrt(expected)) & (weight < -LEAST)) \
+    clear = (F.abs(F.col("target") - expected) > SIGNIFICANT * F.sqrt(expected)) & (expected > SIGNIFICANT**2)
+    return counts.where(clear & (F.abs(weight) > LEAST)) \
         .select("gram", weight.alias("weight"))
 
 
@@ -166,9 +205,9 @@ def log_weight(part: Broadcast, text: Column) -> Column:
 
 
 def _noise(seed: int) -> Column:
-    """Scaled Gumbel noise that depends on ``doc_id`` and the seed alone."""
+    """Gumbel noise that depends on ``doc_id`` and the seed alone."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / 2.0**53
-    return -TEMPERATURE * F.log(-F.log(uniform))
+    return -F.log(-F.log(uniform))
 
 
 def _kth_largest(keys: DataFrame, k: int, few: int = 10_000) -> float:
@@ -194,11 +233,11 @@ def _kth_largest(keys: DataFrame, k: int, few: int = 10_000) -> float:
 
 def resample(documents: DataFrame, target_ids: DataFrame, k: int | None = None,
              seed: int = 17) -> tuple[DataFrame, list[Broadcast], float]:
-    """Draw ``k`` documents by importance weight, raised to 1 / ``TEMPERATURE``.
+    """Draw ``k`` documents by importance weight.
 
     Returns the drawn ``doc_id`` with ``log_weight`` and ``key``, the fitted model and
     the smallest key drawn. By default ``k`` is the number of documents that the corpus
-    holds of the target kind: the sum of all weights, each at most 1. Documents with
+    holds of the target kind: the sum of all weights, each counted as at most 1. Documents with
     equal keys (repeated rows) are drawn together. NULL and empty texts have log
     weight 0. Without any target document all weights are equal and all are drawn.
     """
