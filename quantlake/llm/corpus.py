@@ -1,7 +1,8 @@
-"""What the text operators share: words, and tables kept for several readers."""
+"""What the text operators share: words, packed hashes, and tables kept for several readers."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from quantlake.session import checkpoint_root
@@ -16,6 +17,19 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+def pack_sorted(hashes: np.ndarray) -> tuple[int, bytes]:
+    """Sorted hashes as differences of as few bytes as the largest one needs."""
+    steps = np.diff(hashes, prepend=np.uint64(0))
+    size = max(1, (int(steps.max()).bit_length() + 7) // 8)
+    return size, steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def unpack_sorted(size: int, packed: bytes) -> np.ndarray:
+    steps = np.zeros((len(packed) // size, 8), np.uint8)
+    steps[:, :size] = np.frombuffer(packed, np.uint8).reshape(-1, size)
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def hide_own_names(table: DataFrame) -> DataFrame:
     """Renames columns that start with an underscore, the names operators give to columns of their own."""
     return table.withColumnsRenamed({c: f"input {c}" for c in table.columns if c.startswith("_")})

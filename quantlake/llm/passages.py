@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quantlake.llm.corpus import keep, words_of
+from quantlake.llm.corpus import keep, pack_sorted, unpack_sorted, words_of
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Documents are weighed by their text in units of this many bytes when ranges are cut.
@@ -63,30 +63,17 @@ def _group_hashes(texts: pd.Series, width: int) -> tuple[list[list[bytes]], list
     return words, hashes, np.concatenate([np.empty(0, np.uint64), *hashes])
 
 
-def _pack(hashes: np.ndarray) -> tuple[int, bytes]:
-    """Sorted hashes as differences of as few bytes as the largest one needs."""
-    steps = np.diff(hashes, prepend=np.uint64(0))
-    size = max(1, (int(steps.max()).bit_length() + 7) // 8)
-    return size, steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
-
-
-def _unpack(size: int, packed: bytes) -> np.ndarray:
-    steps = np.zeros((len(packed) // size, 8), np.uint8)
-    steps[:, :size] = np.frombuffer(packed, np.uint8).reshape(-1, size)
-    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
-
-
 def _pieces(hashes: np.ndarray, part: int, bucket: int, fan: int, buckets: int) -> pd.DataFrame:
     """Sorted distinct hashes of one of the ``buckets`` ranges, packed for each of the ``fan`` ranges within it."""
     edges = np.array([(bucket * fan + i << 64) // (buckets * fan) for i in range(1, fan)], np.uint64)
-    found = [(bucket * fan + i, *_pack(h)) for i, h in enumerate(np.split(hashes, np.searchsorted(hashes, edges))) if len(h)]
+    found = [(bucket * fan + i, *pack_sorted(h)) for i, h in enumerate(np.split(hashes, np.searchsorted(hashes, edges))) if len(h)]
     return pd.DataFrame(found, columns=["bucket", "size", "hashes"]).assign(part=part)
 
 
 def _merge(pieces: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The pieces by part with their number of hashes ``n``, all their hashes, and the order that sorts those."""
     pieces = pieces.sort_values("part")
-    hashes = [_unpack(s, h) for s, h in zip(pieces["size"], pieces["hashes"], strict=True)]
+    hashes = [unpack_sorted(s, h) for s, h in zip(pieces["size"], pieces["hashes"], strict=True)]
     every = np.concatenate([np.empty(0, np.uint64), *hashes])
     return pieces.assign(n=[len(h) for h in hashes]), every, np.argsort(every, kind="stable")
 

@@ -29,14 +29,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quantlake.llm.corpus import hide_own_names, keep, show_own_names
+from quantlake.llm.corpus import hide_own_names, keep, pack_sorted, show_own_names, unpack_sorted
 
+#: Bits of an n-gram's hash: so many that frequent n-grams stay apart in any corpus, and few enough to pack well.
+HASH_BITS = 46
 #: Leading hash bits that all n-grams of a word share, and how many n-grams are sent to a scoring task at a time.
 SHARED_BITS = 12
 PART_GRAMS = 1 << 22
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 PREFIXES = (6, 8)
 REPEATS = "\0repeats"
+UNUSED = np.uint64(64 - HASH_BITS)
 #: Odd factors that mix the hashes of two words, and a text's number with a hash.
 PAIR, STRIDE = np.uint64(0x9E3779B97F4A7C15), 0x2545F4914F6CDD1D
 #: Up to so many ids are sent to every executor; with more, the texts are moved to their ids.
@@ -47,10 +50,12 @@ PRIOR = 0.5
 SIGNIFICANT, LEAST = 3.5, 1.2
 #: Texts are hashed together up to about this many characters.
 BATCH_CHARS = 1 << 22
+#: The counts of n-grams from about this many characters are added up by one task at a time.
+RANGE_CHARS = 1 << 24
 
 
 class _Grams:
-    """The n-grams of some texts as 64-bit hashes.
+    """The n-grams of some texts as hashes of ``HASH_BITS``.
 
     ``owner`` and ``word`` name the text and the word of each distinct word per text, and
     ``words`` has a column for each word: itself and its prefixes, where words shorter than a
@@ -66,7 +71,7 @@ class _Grams:
         kinds = [words, *(np.array([w[:n] + "-" if len(w) >= n else w for w in words], object) for n in PREFIXES)]
         hashes = np.stack([pd.util.hash_array(k, categorize=False) for k in kinds])
         own = np.uint64((1 << 64 - SHARED_BITS) - 1)
-        self.words = (hashes & own | hashes[1] & ~own).view(np.int64)
+        self.words = ((hashes & own | hashes[1] & ~own) >> UNUSED).view(np.int64)
 
         codes, again = codes[:-1], np.zeros(len(texts))
         for step in (1, 2):
@@ -78,7 +83,7 @@ class _Grams:
 
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         self.pair_owner = owner[inside]
-        self.pairs = (hashes[0][codes[inside]] * PAIR + hashes[0][codes[inside + 1]]).view(np.int64)
+        self.pairs = ((hashes[0][codes[inside]] * PAIR + hashes[0][codes[inside + 1]]) >> UNUSED).view(np.int64)
 
 
 def _once(owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -86,18 +91,47 @@ def _once(owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return ~pd.Series(grams + owner * STRIDE).duplicated().to_numpy()
 
 
-def _count(texts: list[str], chosen: np.ndarray) -> pd.DataFrame:
-    """Texts, and chosen texts, that hold each n-gram."""
+def _count(texts: list[str], chosen: np.ndarray) -> np.ndarray:
+    """N-grams in ascending order, the texts that hold each, and the chosen ones among them. An n-gram may have several columns."""
     of = _Grams(texts)
     raw, target = (np.bincount(w, minlength=of.words.shape[1]) for w in (of.word, of.word[chosen[of.owner]]))
     new = np.stack([raw > 0, *((of.words[1:] != of.words[0]) & (raw > 0))])
     once = _once(of.pair_owner, of.pairs)
     code, pairs = pd.factorize(of.pairs[once])
-    return pd.DataFrame({
-        "gram": np.append(of.words[new], pairs),
-        "raw": np.append(np.broadcast_to(raw, new.shape)[new], np.bincount(code, minlength=len(pairs))),
-        "target": np.append(np.broadcast_to(target, new.shape)[new],
-                            np.bincount(code[chosen[of.pair_owner[once]]], minlength=len(pairs)))})
+    counts = np.stack([
+        np.append(of.words[new], pairs),
+        np.append(np.broadcast_to(raw, new.shape)[new], np.bincount(code, minlength=len(pairs))),
+        np.append(np.broadcast_to(target, new.shape)[new],
+                  np.bincount(code[chosen[of.pair_owner[once]]], minlength=len(pairs)))])
+    return counts[:, np.argsort(counts[0])]
+
+
+def _pack_counts(counts: np.ndarray, ranges: int) -> pd.DataFrame:
+    """The columns that ``_count`` returns, packed for each range of hashes."""
+    def narrow(numbers: np.ndarray) -> bytes:
+        return numbers.astype(np.min_scalar_type(numbers.max())).tobytes()
+
+    edges = np.searchsorted(counts[0], [(i << HASH_BITS) // ranges for i in range(1, ranges)])
+    return pd.DataFrame([(number, *pack_sorted(part[0].view(np.uint64)), narrow(part[1]), narrow(part[2]))
+                         for number, part in enumerate(np.split(counts, edges, axis=1)) if part.size],
+                        columns=["range", "size", "grams", "raw", "target"])
+
+
+def _add_counts(packed: pd.DataFrame) -> pd.DataFrame:
+    """Sums per n-gram over all packed counts of a range, without n-grams too rare to be clear."""
+    grams = [unpack_sorted(size, of) for size, of in zip(packed["size"], packed["grams"], strict=True)]
+
+    def widen(column: str) -> np.ndarray:
+        return np.concatenate([np.frombuffer(of, f"u{len(of) // len(g)}").astype(np.int64)
+                               for of, g in zip(packed[column], grams, strict=True)])
+
+    every = np.concatenate(grams).view(np.int64)
+    order = np.argsort(every)
+    every = every[order]
+    starts = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    raw, target = (np.add.reduceat(widen(c)[order], starts) for c in ("raw", "target"))
+    often = raw > SIGNIFICANT**2
+    return pd.DataFrame({"gram": every[starts][often], "raw": raw[often], "target": target[often]})
 
 
 def _score(texts: list[str], known: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -144,6 +178,7 @@ def fit_weights(documents: DataFrame, target_ids: DataFrame) -> list[Broadcast]:
     """
     chosen = target_ids.select("doc_id").dropna().distinct().withColumn("chosen", F.lit(True))
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    ranges = math.ceil((documents.agg(F.sum(F.length("text"))).first()[0] or 1) / RANGE_CHARS)
     first = keep(texts.drop("text").join(chosen, "doc_id", "left").groupBy("content")
                  .agg(F.min("doc_id").alias("doc_id"), F.coalesce(F.max("chosen"), F.lit(False)).alias("chosen")))
     marked = texts.join(F.broadcast(first) if first.count() <= SENT_IDS else first, ["doc_id", "content"]) \
@@ -153,15 +188,15 @@ def fit_weights(documents: DataFrame, target_ids: DataFrame) -> list[Broadcast]:
         for batch in batches:
             at, flags = 0, batch["chosen"].to_numpy(bool)
             for piece in _pieces(batch["text"]):
-                yield _count(piece, flags[at:at + len(piece)])
+                yield _pack_counts(_count(piece, flags[at:at + len(piece)]), ranges)
                 at += len(piece)
 
     # An n-gram is expected in at most as many target texts as texts, so rarer ones can never be clear.
-    counts = keep(marked.mapInPandas(count, "gram long, raw long, target long").groupBy("gram")
-                  .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).where(F.col("raw") > SIGNIFICANT**2))
+    counts = keep(marked.mapInPandas(count, "range int, size int, grams binary, raw binary, target binary")
+                  .groupBy("range").applyInPandas(_add_counts, "gram long, raw long, target long"))
     clear = _log_weights(counts)
     parts = math.ceil(clear.count() / PART_GRAMS)
-    return [_send(clear.where(F.shiftrightunsigned("gram", 64 - SHARED_BITS) % parts == part)) for part in range(parts)]
+    return [_send(clear.where(F.shiftright("gram", HASH_BITS - SHARED_BITS) % parts == part)) for part in range(parts)]
 
 
 def _log_weights(counts: DataFrame) -> DataFrame:
