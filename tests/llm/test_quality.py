@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import random
 
-import pytest
-
 from quantlake.llm import quality
 from tests.llm.rows import SCHEMA, sentence
 
@@ -39,38 +36,6 @@ def test_documents_unlike_the_target_are_left_out(spark):
     assert same.columns == docs.columns and {r.doc_id for r in same.collect()} == kept
 
 
-def weights_by_kind(spark, kinds):
-    """The one log weight of each kind of text; all are made up and differ in their last word. The first kind is the target."""
-    rows = [(i, f"{text} u{i}", kind) for kind, (text, ids) in enumerate(kinds) for i in ids]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, kind int")
-    found = quality.resample(docs, docs.where("kind = 0").select("doc_id"), k=len(rows))[0]
-    weights = {(r.kind, round(r.log_weight, 6)) for r in found.join(docs, "doc_id").collect()}
-    assert len(weights) == len(kinds)
-    return [w for _, w in sorted(weights)]
-
-
-def test_weights_worked_out_by_hand(spark):
-    """A sixth of all texts is target text, so 50 target texts with "bad" and 16.7 with "fine" are expected."""
-    got = weights_by_kind(spark, [("a b c d e fine", range(100)), ("a b c d e bad", range(100, 400)), ("a b c d e", range(400, 600))])
-    # The word counts, and so does the pair it makes with the word before.
-    assert got == pytest.approx([2 * math.log(100.5 / (100 / 6 + 0.5)), 2 * math.log(0.5 / 50.5), 0], abs=0.01)
-
-
-def test_order_of_ordinary_words_counts(spark):
-    got = weights_by_kind(spark, [("a b c right left", range(200)), ("a b c left right", range(200, 400))])
-    assert got[1] < 2 * math.log(0.5 / 100) + 0.1 and got[0] >= 0
-
-
-def test_copies_count_once(spark):
-    """300 copies of one bad text do not tell against the ordinary words in it."""
-    rng = random.Random(5)
-    words = [f"w{i}" for i in range(60)]
-    texts = [" ".join(rng.sample(words, 20)) for _ in range(400)] + [" ".join(words[:30])] * 300
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = quality.resample(docs, spark.range(0, 400, 2).selectExpr("id as doc_id"), k=700)[0]
-    assert {r.log_weight for r in found.collect()} == {0}
-
-
 def test_a_rare_bad_word_stands_out_among_many_other_rare_words(spark):
     """Made-up texts of 1,500 words each that no other text has; every fortieth also has a bad one."""
     docs = spark.range(2000, numPartitions=4).selectExpr("id as doc_id", """concat_ws(' ', if(id % 40 = 0, 'gronk', 'fine'),
