@@ -172,9 +172,9 @@ def repeated_passages(documents: DataFrame, width: int = 50, group_bytes: int =
     while most_merged**levels < groups:
         levels += 1
     merged, fan = (math.ceil(n ** (1 / levels)) for n in (groups, total / bucket_bytes))
-    # An id stays a whole number only in a column without NULL.
+    # An id stays a whole number only in a column without NULL. ``part`` is long as in the answers, or the two would not meet.
     grouped = documents.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"),
-                               "text", group.alias("part")).groupBy("part")
+                               "text", group.cast("long").alias("part")).groupBy("part")
 
     def send(key: tuple, docs: pd.DataFrame) -> pd.DataFrame:
         return _pieces(np.unique(_group_hashes(docs["text"], width)[2]), key[0], 0, fan, 1)
