@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from quantlake.plans.auctions import append_auction_tables, payloads, stored_or_empty
-from quantlake.plans.publication import Attempt, read_published, run_publication
+from quantlake.plans.auctions import append_auction_tables, payloads, run_auction_store, stored_or_empty
+from quantlake.plans.publication import Attempt, publish, read_published, run_publication
 from quantlake.sources.schemas import AUCTIONED_TABLE, UPCOMING_TABLE
 
 
@@ -40,3 +42,37 @@ def test_readers_see_whole_runs_once(spark, tables_mid, scratch):
     assert len(held(spark, store)["auctioned"]) > 0
     again = run_publication(spark, f"{scratch}/0", store).count()
     assert again == spark.read.parquet(f"{store}/commits").select("version").distinct().count()
+
+
+def unreadable(folder: str) -> None:
+    """Puts a made-up file that is no Parquet into ``folder``; whoever opens it fails."""
+    Path(folder).mkdir(parents=True)
+    Path(folder, "part-0.parquet").write_text("made up for the test")
+
+
+def test_new_runs_are_stored_without_reading_other_days(spark, tables_mid, scratch):
+    landed, store = payloads(spark, tables_mid), f"{scratch}/store"
+    for number, version in enumerate(sorted(r[0] for r in landed.select("version").distinct().collect())):
+        landed.where(F.col("version") == version).write.parquet(f"{scratch}/{number}")
+        log = run_auction_store(spark, f"{scratch}/{number}", store, f"{scratch}/log").collect()
+        if not number:
+            for name in ("auctioned", "upcoming"):
+                unreadable(f"{store}/{name}/version_date=1999-01-01")
+    again = run_auction_store(spark, f"{scratch}/0", store, f"{scratch}/log").collect()
+    assert sorted(again) == sorted(log) and len(log) == number + 1
+    assert max(r.total_auctioned for r in log) == sum(r.n_auctioned for r in log) > 0
+
+
+def test_one_day_is_published_and_read_without_other_days(spark, tables_mid, scratch):
+    landed, store = payloads(spark, tables_mid), f"{scratch}/store"
+    for name in ("auctioned", "upcoming", "commits"):
+        unreadable(f"{store}/{name}/attempt=0/version_date=1999-01-01")
+    found = 0
+    for number, (version, day) in enumerate(landed.select("version", F.to_date("version")).distinct().collect()):
+        landed.where(F.col("version") == version).write.parquet(f"{scratch}/{number}")
+        for _ in range(2):
+            publish(spark, f"{scratch}/{number}", store)
+        found += read_published(spark, store, day)["auctioned"].count()
+    append_auction_tables(spark, landed, f"{scratch}/a", f"{scratch}/u")
+    assert found == stored_or_empty(spark, f"{scratch}/a", AUCTIONED_TABLE).count() > 0
+    assert read_published(spark, store, date(2000, 1, 1))["auctioned"].count() == 0
