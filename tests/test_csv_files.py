@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantlake.plans import ticks as tplans
+from quantlake.session import checkpointed
 from quantlake.sources.csv_files import read_csv_files
 from quantlake.sources.tables import read_quote_ticks, read_tick_files
 
@@ -79,3 +80,12 @@ def test_plain_files_give_the_same_analysis_as_the_tables(spark, tables_small, s
     assert flow.columns == want.columns and rows(flow) == rows(want)
     bars = tplans.tick_bars(spark, tables)
     assert rows(spark.read.schema(bars.schema).parquet(f"{scratch}/bars").select(*bars.columns)) == rows(bars)
+
+
+def test_lines_stay_where_they_are_read(spark, scratch):
+    put(f"{scratch}/in/a.csv", "time,price,volume\n09:30:00.1,10.5,5\n")
+    told = checkpointed(spark, read_csv_files(spark, f"{scratch}/in", ["time"]).select(
+        F.col("_file").alias("path"), F.lit("A").alias("symbol"), F.lit("2025-03-03").cast("date").alias("session_date")))
+    found = read_tick_files(spark, f"{scratch}/in", "trade", files=told)
+    assert found.count() == 1
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
