@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from quantlake.operators import auctions as auc
 from quantlake.operators import futures as fut
+from quantlake.operators.ticks import check_ticks
 from quantlake.plans import auctions, futures, ticks
 from quantlake.sources.schemas import AUCTION_CLOSES, AUCTIONED_TABLE, WI_QUOTES
+from quantlake.sources.tables import read_trade_ticks
 
 
 def test_execution_costs(spark, tables_small):
@@ -151,6 +153,12 @@ def test_auction_tail(spark, tables_small):
     assert auctions.auction_tail(spark, tables_small).count() == auctions.latest_auction_results(spark, tables_small).count()
 
 
+def test_ticks_are_sorted_once_after_they_are_dealt_out(spark, tables_small):
+    checked = check_ticks(read_trade_ticks(spark, f"{tables_small}/tick_trades.parquet"), "trade")
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort [" not in plan[plan.index("Exchange"):]
+
+
 def test_clean_ticks(spark, tables_small, scratch):
     paths = [f"{tables_small}/tick_{k}.parquet" for k in ("trades", "quotes")]
     counts = ticks.run_clean_ticks(spark, *paths, scratch).collect()
