@@ -135,12 +135,14 @@ def _together(pieces: DataFrame, merged: int) -> GroupedData:
 
 def _range_group(documents: DataFrame, group_bytes: int) -> tuple[Column, int, int]:
     """An expression that numbers ranges of ``doc_id`` of about ``group_bytes`` of text, their number and the total size."""
-    units = F.explode(F.sequence(F.lit(0), (F.coalesce(F.octet_length("text"), F.lit(0)) / UNIT).cast("int")))
-    weighed = documents.select("doc_id", units)
-    total = (weighed.count() or 1) * UNIT
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    total = documents.agg(F.sum(size)).first()[0] or 1
     count = math.ceil(total / group_bytes)
     if count == 1:
         return F.lit(0), 1, total
+    # What is left of a whole unit counts as one in as many documents as its share, so short texts weigh what they hold.
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(UNIT))
+    weighed = documents.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.floor((size + share) / UNIT).cast("int"))))
     cuts = np.array(weighed.agg(F.percentile_approx("doc_id", [i / count for i in range(1, count)],
                                                     max(10_000, 20 * count))).first()[0] or [])
 
